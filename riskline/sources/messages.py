@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskline.functions.messages import value_text
-from riskline.sources.tables import read_table, table_path
+from riskline.sources.tables import read_table
 
 TOPIC_SCHEMA = ("kafka_partition int, kafka_offset bigint, kafka_timestamp timestamp, "
                 "message_value binary")
@@ -45,7 +45,15 @@ def topic_stream(spark: SparkSession, path: str, fmt: str = "parquet", options:
 
 
 def landed_topic_stream(spark: SparkSession, data_dir: str, name: str, **kwargs) -> DataFrame:
-    return topic_stream(spark, table_path(data_dir, name), **kwargs)
+    """Stream a topic landed as ``<name>.parquet`` in a data folder.
+
+    The file source watches the folder and picks the topic's files by name:
+    ``<name>.parquet`` and later landings ``<name>-<suffix>.parquet`` join the
+    stream as they appear.
+    """
+    opts = dict(kwargs.pop("options", None) or {})
+    opts.setdefault("pathGlobFilter", f"{{{name}.parquet,{name}-*.parquet}}")
+    return topic_stream(spark, data_dir, options=opts, **kwargs)
 
 
 def decoded(topic: DataFrame) -> DataFrame:
