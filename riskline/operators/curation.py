@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskline.functions.scores import is_finite
 from riskline.schema import FEATURES, LABEL
 
 KEY = "response_id"
@@ -24,23 +23,25 @@ def latest_revision(df: DataFrame, key: str = KEY, version: str = VERSION,
                     columns: list[str] | None = None) -> DataFrame:
     """Keep the row with the newest version per key.
 
-    Written as a grouped ``max_by`` so the map side pre-aggregates: a key with
-    many repeats is reduced before the shuffle instead of landing whole in one
-    window partition.
+    One ``max_by`` per column in a grouped aggregate: the map side
+    pre-aggregates, so a key with many repeats is reduced before the shuffle.
+    Rows tied on the newest version are copies, so every column comes from the
+    same load.
     """
-    cols = columns or [c for c in df.columns if c != key]
-    payload = F.struct(*[F.col(c) for c in cols if c != key])
-    latest = df.groupBy(key).agg(F.max_by(payload, F.col(version)).alias("_row"))
-    return latest.select(key, *[F.col(f"_row.{c}").alias(c) for c in cols if c != key])
+    cols = [c for c in (columns or df.columns) if c != key]
+    return df.groupBy(key).agg(*[F.max_by(F.col(c), F.col(version)).alias(c) for c in cols])
 
 
 def rejection_reason(label: str = LABEL, features: list[str] = FEATURES) -> Column:
-    """First failing check of a response: 'label', 'missing' or 'non_finite'; null when valid."""
-    any_null = F.lit(False)
-    any_non_finite = F.lit(False)
-    for f in features:
-        any_null = any_null | F.col(f).isNull()
-        any_non_finite = any_non_finite | ~is_finite(F.col(f))
+    """First failing check of a response: 'label', 'missing' or 'non_finite'; null when valid.
+
+    The feature checks are single ``exists`` expressions over a feature array,
+    which keeps the optimizer's constraint inference small however many
+    features there are.
+    """
+    values = F.array(*[F.col(f).cast("double") for f in features])
+    any_null = F.exists(values, lambda x: x.isNull())
+    any_non_finite = F.exists(values, lambda x: F.isnan(x) | (F.abs(x) == F.lit(float("inf"))))
     lab = F.col(label)
     return (F.when(lab.isNull() | ~lab.isin(0.0, 1.0), F.lit("label"))
             .when(any_null, F.lit("missing"))

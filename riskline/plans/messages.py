@@ -98,9 +98,7 @@ def parse_outcome(topic: DataFrame) -> DataFrame:
     """Per message: 'null_value', 'not_object', 'complete' (21 finite numbers) or 'partial', and a 0/1 label flag."""
     text = value_text(F.col("message_value"))
     parsed = json_doubles(text, FEATURES + [LABEL])
-    complete = F.lit(True)
-    for c in FEATURES:
-        complete = complete & is_finite(parsed.getField(c))
+    complete = F.forall(F.array(*[parsed.getField(c) for c in FEATURES]), lambda x: is_finite(x))
     outcome = (F.when(F.col("message_value").isNull(), F.lit("null_value"))
                .when(json_object_map(text).isNull(), F.lit("not_object"))
                .when(complete, F.lit("complete"))

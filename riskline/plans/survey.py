@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskline.functions.scores import is_finite
 from riskline.operators import curation, features, sampling
 from riskline.schema import FEATURES, LABEL
-from riskline.sources import bundles
+from riskline.session import work_dir
+from riskline.sources import bundles, storage
 from riskline.sources.tables import read_table
 
 
@@ -21,6 +24,52 @@ def training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return curation.training_rows(raw_responses(spark, data_dir))
 
 
+CURATED_COLUMNS = curation.META + [LABEL] + FEATURES
+
+
+def _latest_version(spark: SparkSession, table_dir: str) -> int:
+    versions = [int(n[2:]) for n in storage.child_names(spark, table_dir) if n.startswith("v=")]
+    return max(versions, default=0)
+
+
+def merge_training_table(spark: SparkSession, raw: DataFrame, table_dir: str) -> str:
+    """Upsert raw loads into a versioned training table and return the new version's folder.
+
+    The table keeps, per response_id, only its newest load: valid loads in
+    ``curated`` (bigint label), rejected ones with their reason in
+    ``quarantine``. New loads are merged with the latest version by
+    response_id, newest loaded_at winning, and written as the next version;
+    rerunning on the same loads writes identical content.
+    """
+    cols = curation.META + [LABEL] + FEATURES
+    incoming = raw.select(*cols)
+    current = _latest_version(spark, table_dir)
+    if current:
+        prev = os.path.join(table_dir, f"v={current:06d}")
+        kept = spark.read.parquet(os.path.join(prev, "curated")).select(
+            *curation.META, F.col(LABEL).cast("double").alias(LABEL), *FEATURES)
+        held = spark.read.parquet(os.path.join(prev, "quarantine")).select(*cols)
+        incoming = incoming.unionByName(kept).unionByName(held)
+    latest = curation.latest_revision(incoming, columns=cols[1:])
+    checked = latest.withColumn("reason", curation.rejection_reason())
+    target = os.path.join(table_dir, f"v={current + 1:06d}")
+    # Written once; both outputs read the written state, not the lineage.
+    checked.write.mode("overwrite").parquet(os.path.join(target, "state"))
+    state = spark.read.parquet(os.path.join(target, "state"))
+    (state.filter(F.col("reason").isNull())
+     .select(*curation.META, F.col(LABEL).cast("bigint").alias(LABEL), *FEATURES)
+     .write.mode("overwrite").parquet(os.path.join(target, "curated")))
+    state.filter(F.col("reason").isNotNull()).write.mode("overwrite").parquet(os.path.join(target, "quarantine"))
+    return target
+
+
+def build_training_table(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
+    """Curate survey responses into the training table (latest valid load per response) with a quarantine."""
+    target_dir = table_dir or work_dir(spark, "training-table")
+    version = merge_training_table(spark, raw_responses(spark, data_dir), target_dir)
+    return spark.read.parquet(os.path.join(version, "curated")).select(*CURATED_COLUMNS)
+
+
 def class_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Negative and positive training rows and their total (zeros when there are none)."""
     t = training_rows(spark, data_dir)

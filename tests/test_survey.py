@@ -75,3 +75,25 @@ def test_scaler_application(spark, sf_dir):
     for o, r in zip(out, raw):
         for f in FEATURES:
             assert o[f] == pytest.approx((r[f] - b.means[f]) / b.scales[f])
+
+
+def test_training_table_upsert(spark, odd_dir, tmp_path):
+    from riskline.operators import curation
+    raw = survey.raw_responses(spark, odd_dir)
+    table = str(tmp_path / "training")
+    # First load only the older half of the loads, then everything: the rerun upserts.
+    ordered = raw.withColumn("_t", F.unix_micros("loaded_at"))
+    median = ordered.approxQuantile("_t", [0.5], 0.0)[0]
+    v1 = survey.merge_training_table(spark, ordered.filter(F.col("_t") <= median).drop("_t"), table)
+    v2 = survey.merge_training_table(spark, raw, table)
+    v3 = survey.merge_training_table(spark, raw, table)
+    got = spark.read.parquet(f"{v3}/curated")
+    want = survey.training_rows(spark, odd_dir)
+    assert got.count() == got.select("response_id").distinct().count()
+    assert got.select(*survey.CURATED_COLUMNS).exceptAll(want.select(*survey.CURATED_COLUMNS)).count() == 0
+    assert want.select(*survey.CURATED_COLUMNS).exceptAll(got.select(*survey.CURATED_COLUMNS)).count() == 0
+    assert spark.read.parquet(f"{v2}/curated").exceptAll(got).count() == 0
+    q = spark.read.parquet(f"{v3}/quarantine")
+    rejected = curation.rejected_rows(raw)
+    assert q.count() == rejected.count()
+    assert set(r["reason"] for r in q.select("reason").distinct().collect()) <= {"label", "missing", "non_finite"}
