@@ -35,5 +35,17 @@ def json_object_map(text: Column) -> Column:
     return F.from_json(text, T.MapType(T.StringType(), T.StringType()), JSON_OPTIONS)
 
 
+def json_keys(text: Column) -> Column:
+    """Top-level keys of a JSON object, null for anything else.
+
+    ``json_object_keys`` skips over values without copying them, but rejects
+    the non-numeric numbers NaN and Infinity; only texts holding those tokens
+    take the slower full parse.
+    """
+    fast = F.json_object_keys(text)
+    slow = F.map_keys(json_object_map(text))
+    return F.when(fast.isNotNull(), fast).when(text.rlike("NaN|Infinity"), slow)
+
+
 def is_json_object(text: Column) -> Column:
-    return json_object_map(text).isNotNull()
+    return json_keys(text).isNotNull()

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskline.functions.messages import json_doubles, json_object_map, value_text
+from riskline.functions.messages import is_json_object, json_doubles, json_keys, value_text
 from riskline.functions.scores import is_finite, zero_if_missing
 from riskline.plans.scoring import probability_and_decision
 from riskline.schema import (DECISION_COL, FEATURES, LABEL, LEGACY_DECISION_COL, MESSAGE_KEY,
@@ -100,7 +100,7 @@ def parse_outcome(topic: DataFrame) -> DataFrame:
     parsed = json_doubles(text, FEATURES + [LABEL])
     complete = F.forall(F.array(*[parsed.getField(c) for c in FEATURES]), lambda x: is_finite(x))
     outcome = (F.when(F.col("message_value").isNull(), F.lit("null_value"))
-               .when(json_object_map(text).isNull(), F.lit("not_object"))
+               .when(~is_json_object(text), F.lit("not_object"))
                .when(complete, F.lit("complete"))
                .otherwise(F.lit("partial")))
     has_label = F.coalesce(parsed.getField(LABEL).isin(0.0, 1.0), F.lit(False))
@@ -124,11 +124,11 @@ def decode_predictions(topic: DataFrame, keep: list[str] | None = None) -> DataF
     """
     keep = keep if keep is not None else MESSAGE_KEY
     text = value_text(F.col("message_value"))
-    obj = json_object_map(text)
+    keys = json_keys(text)
     nums = json_doubles(text, [DECISION_COL, LEGACY_DECISION_COL, PROB_COL])
-    decision = F.when(F.map_contains_key(obj, DECISION_COL), nums.getField(DECISION_COL)).otherwise(
+    decision = F.when(F.array_contains(keys, DECISION_COL), nums.getField(DECISION_COL)).otherwise(
         nums.getField(LEGACY_DECISION_COL))
-    kind = (F.when(obj.isNull(), F.lit("raw"))
+    kind = (F.when(keys.isNull(), F.lit("raw"))
             .when(decision.isNull(), F.lit("passthrough"))
             .otherwise(F.lit("prediction")))
     return topic.select(*keep, kind.alias("kind"), decision.alias("_d"), nums.getField(PROB_COL).alias("_p"),

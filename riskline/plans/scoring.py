@@ -65,7 +65,7 @@ def score_and_evaluate_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
     pairs that is exploded into one grouped aggregate.
     """
     ids = bundles.bundle_ids(spark, data_dir, bundles.LINEAR_MODELS)
-    loaded = [bundles.load_bundle(spark, data_dir, i) for i in ids]
+    loaded = bundles.load_bundles(spark, data_dir, ids)
     rows = training_rows(spark, data_dir)
     pairs = []
     for b in loaded:

@@ -81,31 +81,48 @@ class Bundle:
     coefficients: dict[str, float | None] = field(default_factory=dict)
 
 
+def load_bundles(spark: SparkSession, data_dir: str, bundle_ids: list[int]) -> list[Bundle]:
+    """Load several bundles with two small collects; a missing bundle, feature list or scaler is an error.
+
+    ``model_bundles`` holds one row per saved bundle and ``bundle_features`` one
+    row per bundle feature, so the rows of the requested bundles are few.
+    """
+    wanted = [int(i) for i in bundle_ids]
+    heads = {r["bundle_id"]: r for r in
+             bundle_table(spark, data_dir).filter(F.col("bundle_id").isin(wanted)).collect()}
+    stats: dict[int, list] = {}
+    for r in feature_statistics(spark, data_dir).filter(F.col("bundle_id").isin(wanted)).collect():
+        stats.setdefault(r["bundle_id"], []).append(r)
+    out = []
+    for bundle_id in wanted:
+        b = heads.get(bundle_id)
+        if b is None:
+            raise ValueError(f"bundle {bundle_id} not found")
+        if not b["features"]:
+            raise ValueError(f"bundle {bundle_id} has an empty feature list")
+        if b["_info_threshold"] is None:
+            log.warning("bundle %s: no readable threshold in its summary, using %s", bundle_id, DEFAULT_THRESHOLD)
+        rows = stats.get(bundle_id)
+        if not rows:
+            raise ValueError(f"bundle {bundle_id} has no scaler statistics")
+        by_name = {r["feature_name"]: r for r in rows}
+        missing = [f for f in b["features"] if f not in by_name]
+        if missing:
+            raise ValueError(f"bundle {bundle_id} lacks scaler statistics for {missing}")
+        out.append(Bundle(
+            bundle_id=b["bundle_id"], model_name=b["model_name"], intercept=b["intercept"],
+            features=list(b["features"]), threshold=float(b["threshold"]),
+            means={k: r["mean"] for k, r in by_name.items()},
+            scales={k: r["scale"] for k, r in by_name.items()},
+            raw_scales={k: r["raw_scale"] for k, r in by_name.items()},
+            coefficients={k: r["coefficient"] for k, r in by_name.items()},
+        ))
+    return out
+
+
 def load_bundle(spark: SparkSession, data_dir: str, bundle_id: int) -> Bundle:
     """Load one bundle; a missing bundle, feature list or scaler is an error."""
-    rows = bundle_table(spark, data_dir).filter(F.col("bundle_id") == bundle_id).collect()
-    if not rows:
-        raise ValueError(f"bundle {bundle_id} not found")
-    b = rows[0]
-    if not b["features"]:
-        raise ValueError(f"bundle {bundle_id} has an empty feature list")
-    if b["_info_threshold"] is None:
-        log.warning("bundle %s: no readable threshold in its summary, using %s", bundle_id, DEFAULT_THRESHOLD)
-    stats = feature_statistics(spark, data_dir).filter(F.col("bundle_id") == bundle_id).collect()
-    if not stats:
-        raise ValueError(f"bundle {bundle_id} has no scaler statistics")
-    by_name = {r["feature_name"]: r for r in stats}
-    missing = [f for f in b["features"] if f not in by_name]
-    if missing:
-        raise ValueError(f"bundle {bundle_id} lacks scaler statistics for {missing}")
-    return Bundle(
-        bundle_id=b["bundle_id"], model_name=b["model_name"], intercept=b["intercept"],
-        features=list(b["features"]), threshold=float(b["threshold"]),
-        means={k: r["mean"] for k, r in by_name.items()},
-        scales={k: r["scale"] for k, r in by_name.items()},
-        raw_scales={k: r["raw_scale"] for k, r in by_name.items()},
-        coefficients={k: r["coefficient"] for k, r in by_name.items()},
-    )
+    return load_bundles(spark, data_dir, [bundle_id])[0]
 
 
 def bundle_ids(spark: SparkSession, data_dir: str, model_names: tuple[str, ...] | None = None,

@@ -129,3 +129,14 @@ def test_monitor_matches_batch(spark, odd_dir):
     want = messages.monitor_lines(read_topic(spark, odd_dir, "prediction_messages"))
     cols = MESSAGE_KEY + ["kind", "pred", "label", "prob", "line"]
     assert _bag(got, cols) == _bag(want, cols)
+
+
+def test_online_demo_scores_every_online_record(spark, small_dir, tmp_path):
+    from riskline.plans import demo
+    lines = demo.end_to_end_online_demo(spark, small_dir, base=str(tmp_path / "demo"))
+    assignment = spark.read.parquet(str(tmp_path / "demo" / "split" / "assignment"))
+    online = assignment.filter(F.col("split") == "online").count()
+    assert lines.count() == online > 0
+    kinds = {r["kind"] for r in lines.select("kind").distinct().collect()}
+    assert kinds == {"prediction"}
+    assert lines.filter(~F.col("line").rlike(r"^prediction=[01] \((NO_)?DIABETES\) \| prob=\d\.\d{4}$")).count() == 0
