@@ -39,7 +39,7 @@ def info_threshold(info_json: Column) -> Column:
 
 def bundle_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per bundle with its parsed feature order and effective threshold."""
-    mb = read_table(spark, data_dir, "model_bundles")
+    mb = read_table(spark, data_dir, "model_bundles", spread_rows=False)
     return mb.select(
         "bundle_id", "run_id", "created_at", "model_name", "intercept",
         feature_order(F.col("feature_list")).alias("features"),
@@ -49,7 +49,7 @@ def bundle_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per bundle and position: trimmed name, mean and scale with defaults, coefficient as stored."""
-    bf = read_table(spark, data_dir, "bundle_features")
+    bf = read_table(spark, data_dir, "bundle_features", spread_rows=False)
     scale = F.when(F.col("scale").isNull() | (F.col("scale") == 0), F.lit(1.0)).otherwise(F.col("scale"))
     return bf.select("bundle_id", "position", F.trim("feature_name").alias("feature_name"),
                      F.coalesce("mean", F.lit(0.0)).alias("mean"), scale.alias("scale"),
@@ -150,7 +150,7 @@ def default_bundle_id(spark: SparkSession, data_dir: str, model_names: tuple[str
 
 def bundle_cv_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cross-validation scores recorded in each bundle's summary, one row per bundle and model."""
-    mb = read_table(spark, data_dir, "model_bundles")
+    mb = read_table(spark, data_dir, "model_bundles", spread_rows=False)
     cv = F.from_json(F.col("info_json"), "struct<cv_scores: map<string, string>>",
                      {"allowNonNumericNumbers": "true"})
     rows = mb.select("bundle_id", F.col("model_name").alias("bundle_model"),

@@ -11,6 +11,20 @@ def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over all cores when it yields fewer partitions than cores.
+
+    A table landed as one file with one row group scans as a single task, which
+    leaves JSON and CSV parsing on one core. Large inputs span many files and
+    row groups and pass through unchanged, so no shuffle is added at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
+def read_table(spark: SparkSession, data_dir: str, name: str, spread_rows: bool = True) -> DataFrame:
     """Read one landed table; column pruning and filters reach the Parquet scan."""
-    return spark.read.parquet(table_path(data_dir, name))
+    df = spark.read.parquet(table_path(data_dir, name))
+    return spread(df) if spread_rows else df

@@ -18,6 +18,7 @@ from riskline.functions.messages import json_doubles, value_text
 from riskline.plans import messages
 from riskline.schema import DECISION_COL, FEATURES, LABEL, MESSAGE_KEY, PROB_COL
 from riskline.session import work_dir
+from riskline.sources import storage
 from riskline.sources.messages import decoded, landed_topic_stream
 from riskline.streaming.runner import (file_sink, latest_by_key, latest_complete, result_log_sink,
                                        run_available)
@@ -62,13 +63,9 @@ def land_topic(stream: DataFrame, table: str, checkpoint: str) -> None:
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         fresh = batch.dropDuplicates(MESSAGE_KEY)
-        if os.path.exists(table) or "://" in table:
-            try:
-                landed = spark.read.parquet(table).select(*MESSAGE_KEY)
-                fresh = fresh.join(landed, on=MESSAGE_KEY, how="left_anti")
-            except Exception as err:
-                if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
-                    raise
+        if storage.exists(spark, table):
+            landed = spark.read.parquet(table).select(*MESSAGE_KEY)
+            fresh = fresh.join(landed, on=MESSAGE_KEY, how="left_anti")
         fresh.write.mode("append").partitionBy("kafka_partition").parquet(table)
 
     run_available(stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint))
