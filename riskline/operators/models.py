@@ -121,3 +121,30 @@ def positive_score(model, rows: DataFrame, keep: list[str]) -> DataFrame:
 def persist(df: DataFrame) -> DataFrame:
     """Keep a reused training set in memory, spilling to disk, with its lineage cut."""
     return df.persist(StorageLevel.MEMORY_AND_DISK).checkpoint(eager=True)
+
+
+def score_with_saved(rows: DataFrame, bundle, keep: list[str], prob_col: str, decision_col: str,
+                     impute: bool = True) -> DataFrame:
+    """Score raw feature columns with a saved bundle; works on batch and streaming DataFrames.
+
+    Missing and non-finite features become 0.0 before scaling (when ``impute``),
+    features are standardised with the bundle's scaler, and the decision is
+    1.0 when the class-1 probability reaches the bundle's threshold. Margin
+    models give their own decision and a null probability.
+    """
+    from riskline.functions.scores import zero_if_missing
+    scaled = []
+    for f in bundle.features:
+        x = zero_if_missing(F.col(f)) if impute else F.col(f)
+        mean, scale = bundle.scaler[f]
+        scaled.append(((x - F.lit(mean)) / F.lit(scale)).alias(f"_scaled_{f}"))
+    assembler = VectorAssembler(inputCols=[f"_scaled_{f}" for f in bundle.features], outputCol=VECTOR)
+    assembled = assembler.transform(rows.select(*keep, *scaled))
+    out = bundle.model.transform(assembled)
+    if "probability" in out.columns:
+        prob = vector_to_array(F.col("probability")).getItem(1)
+        decision = F.when(prob >= F.lit(bundle.threshold), F.lit(1.0)).otherwise(F.lit(0.0))
+    else:
+        prob = F.lit(None).cast("double")
+        decision = F.col("prediction").cast("double")
+    return out.select(*keep, prob.alias(prob_col), decision.alias(decision_col))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from riskline.functions.scores import is_finite
 from riskline.operators import curation, features, sampling
 from riskline.schema import FEATURES, LABEL
-from riskline.session import work_dir
+from riskline.session import checkpoint_root, work_dir
 from riskline.sources import bundles, storage
 from riskline.sources.tables import read_table
 
@@ -119,16 +119,25 @@ def balanced_class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.balanced_weights(training_rows(spark, data_dir), LABEL)
 
 
+def _keys_and_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training-row keys and labels, checkpointed: ranking reads them three times.
+
+    Only two narrow columns are written, and curation runs once instead of once per reader.
+    """
+    checkpoint_root(spark)
+    return training_rows(spark, data_dir).select("response_id", F.col(LABEL).alias("label")).checkpoint(eager=True)
+
+
 def stratified_split(spark: SparkSession, data_dir: str, fraction: float = 0.2, seed: int = 42) -> DataFrame:
     """Exact seeded train/test membership of every training row."""
-    t = training_rows(spark, data_dir).select("response_id", F.col(LABEL).alias("label"))
+    t = _keys_and_labels(spark, data_dir)
     return sampling.stratified_split(t, "label", ["response_id"], fraction, seed).select(
         "response_id", "label", "split")
 
 
 def stratified_kfold(spark: SparkSession, data_dir: str, k: int = 3, seed: int = 42) -> DataFrame:
     """Seeded fold in 0..k-1 for every training row, keeping the class ratio."""
-    t = training_rows(spark, data_dir).select("response_id", F.col(LABEL).alias("label"))
+    t = _keys_and_labels(spark, data_dir)
     return sampling.stratified_folds(t, "label", ["response_id"], k, seed).select("response_id", "label", "fold")
 
 

@@ -17,11 +17,15 @@ from pyspark.sql import SparkSession
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
-def build_session(master: str = "local[*]", app_name: str = "riskline",
+def build_session(master: str | None = "local[*]", app_name: str = "riskline",
                   shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
-    """Create a session with the settings the jobs are tuned for."""
+    """Create a session with the settings the jobs are tuned for.
+
+    ``master=None`` leaves the master to the launcher (spark-submit, a cluster manager).
+    """
+    builder = SparkSession.builder if master is None else SparkSession.builder.master(master)
     builder = (
-        SparkSession.builder.master(master).appName(app_name)
+        builder.appName(app_name)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")

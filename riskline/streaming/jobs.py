@@ -15,11 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskline.functions.messages import json_doubles, value_text
+from riskline.operators import models
 from riskline.plans import messages
 from riskline.schema import DECISION_COL, FEATURES, LABEL, MESSAGE_KEY, PROB_COL
 from riskline.session import work_dir
 from riskline.sources import storage
 from riskline.sources.messages import decoded, landed_topic_stream
+from riskline.sources.saved_bundles import load_saved_bundle
 from riskline.streaming.runner import (file_sink, latest_by_key, latest_complete, result_log_sink,
                                        run_available)
 
@@ -93,10 +95,19 @@ def streaming_class_counts(spark: SparkSession, data_dir: str, base: str | None
 
 
 def scored_stream(spark: SparkSession, data_dir: str, bundle_id: int | None = None,
-                  keep: list[str] | None = None) -> DataFrame:
-    """The input topic as a stream, decoded, imputed and scored with a logistic bundle."""
-    bundle = messages.scoring_bundle(spark, data_dir, bundle_id)
+                  keep: list[str] | None = None, bundle_path: str | None = None) -> DataFrame:
+    """The input topic as a stream, decoded, imputed and scored.
+
+    With ``bundle_path`` the model is a bundle saved by training (any family);
+    otherwise a table-held logistic bundle is scored as literal arithmetic.
+    """
     src = landed_topic_stream(spark, data_dir, "health_messages")
+    if bundle_path is not None:
+        keep = keep if keep is not None else MESSAGE_KEY
+        saved = load_saved_bundle(spark, bundle_path)
+        imputed = messages.impute(messages.decode_features(src, keep), keep)
+        return models.score_with_saved(imputed, saved, keep + FEATURES, PROB_COL, DECISION_COL, impute=False)
+    bundle = messages.scoring_bundle(spark, data_dir, bundle_id)
     return messages.score_topic(src, bundle, keep)
 
 
@@ -170,11 +181,11 @@ def start_scorer(scored: DataFrame, data_out: str, data_checkpoint: str, preview
 
 
 def score_message_stream(spark: SparkSession, data_dir: str, bundle_id: int | None = None,
-                         base: str | None = None) -> DataFrame:
+                         base: str | None = None, bundle_path: str | None = None) -> DataFrame:
     """Score every input message as a stream and emit one JSON value per message to a folder sink."""
     root = base or work_dir(spark, "stream-scorer")
     out, ck = os.path.join(root, "scored"), os.path.join(root, "checkpoint")
-    start_scorer(scored_stream(spark, data_dir, bundle_id), out, ck)
+    start_scorer(scored_stream(spark, data_dir, bundle_id, bundle_path=bundle_path), out, ck)
     return _parse_scored(spark.read.parquet(out))
 
 

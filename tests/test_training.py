@@ -76,3 +76,21 @@ def test_tuning_laws(spark, small_dir):
     spec = models.light_specs(len(FEATURES))[1]
     _, threshold, tuned, half = training.tune_and_refit(tr, spec)
     assert tuned >= half and 0.0 <= threshold <= 1.0
+
+
+def test_saved_bundle_scores_stream_like_batch(spark, small_dir, tmp_path):
+    from collections import Counter
+    from riskline.plans import messages
+    from riskline.schema import DECISION_COL, MESSAGE_KEY, PROB_COL
+    from riskline.sources.messages import read_topic
+    from riskline.streaming import jobs
+    path = str(tmp_path / "bundle")
+    training.train_and_save(spark, small_dir, target=path, specs=models.light_specs(len(FEATURES))[1:2])
+    b = load_saved_bundle(spark, path)
+    imputed = messages.impute_missing_features(spark, small_dir)
+    batch = models.score_with_saved(imputed, b, MESSAGE_KEY + FEATURES, PROB_COL, DECISION_COL)
+    got = jobs.score_message_stream(spark, small_dir, base=str(tmp_path / "stream"), bundle_path=path)
+    cols = MESSAGE_KEY + FEATURES + [PROB_COL, DECISION_COL]
+    assert Counter(tuple(r) for r in got.select(*cols).collect()) == \
+        Counter(tuple(r) for r in batch.select(*cols).collect())
+    assert got.count() == read_topic(spark, small_dir, "health_messages").count()
