@@ -119,8 +119,16 @@ def positive_score(model, rows: DataFrame, keep: list[str]) -> DataFrame:
 
 
 def persist(df: DataFrame) -> DataFrame:
-    """Keep a reused training set in memory, spilling to disk, with its lineage cut."""
-    return df.persist(StorageLevel.MEMORY_AND_DISK).checkpoint(eager=True)
+    """Write a reused intermediate to the checkpoint folder and continue from it.
+
+    The lineage is cut, so a lost executor recomputes nothing upstream; the
+    temporary cache only spares the checkpoint job a second evaluation and is
+    released once the files are written. MLlib learners cache their own inputs.
+    """
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    out = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return out
 
 
 def score_with_saved(rows: DataFrame, bundle, keep: list[str], prob_col: str, decision_col: str,

@@ -35,6 +35,8 @@ def topic_stream(spark: SparkSession, path: str, fmt: str = "parquet", options:
     opts = dict(options or {})
     if fmt == "kafka":
         opts.setdefault("startingOffsets", starting)
+        # Split offset ranges over every core even when the topic has few partitions.
+        opts.setdefault("minPartitions", str(spark.sparkContext.defaultParallelism))
         raw = spark.readStream.format("kafka").options(**opts).load()
         return raw.select(F.col("partition").alias("kafka_partition"), F.col("offset").alias("kafka_offset"),
                           F.col("timestamp").alias("kafka_timestamp"), F.col("value").alias("message_value"))
