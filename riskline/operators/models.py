@@ -26,9 +26,28 @@ VECTOR = "features_vec"
 WEIGHT = "class_weight"
 
 
-# How deep forests are grown, not what they learn: a larger node budget per pass
-# and cached node ids cut the number of passes over the data for deep trees.
-TREE_SCHEDULE = {"maxMemoryInMB": 2048, "cacheNodeIds": True, "checkpointInterval": 10}
+# How deep forests are grown, not what they learn: cached node ids and a larger
+# node budget per pass (sized from the heap, see node_budget_mb) cut the number
+# of passes over the data for deep trees.
+TREE_SCHEDULE = {"cacheNodeIds": True, "checkpointInterval": 10}
+
+
+def _memory_mb(text: str) -> int:
+    units = {"k": 1 / 1024, "m": 1, "g": 1024, "t": 1024 * 1024}
+    text = text.strip().lower().rstrip("b")
+    if text and text[-1] in units:
+        return int(float(text[:-1]) * units[text[-1]])
+    return int(float(text))
+
+
+def node_budget_mb(spark) -> int:
+    """Histogram memory per tree-growing pass: an eighth of an executor heap, 256 MB to 2 GB."""
+    conf = spark.sparkContext.getConf()
+    if spark.sparkContext.master.startswith("local"):
+        heap = int(spark.sparkContext._jvm.java.lang.Runtime.getRuntime().maxMemory()) // (1024 * 1024)
+    else:
+        heap = _memory_mb(conf.get("spark.executor.memory", "1g"))
+    return max(256, min(2048, heap // 8))
 
 
 @dataclass
@@ -105,7 +124,10 @@ def fit(spec: ModelSpec, train: DataFrame, label: str):
     """Fit a new model object on assembled rows (weights attached when the spec asks for them)."""
     data = with_balanced_weight(train, label, WEIGHT) if spec.balanced else train
     total_weight = float(data.count()) if spec.family == "logistic" else None
-    return estimator(spec, total_weight, label).fit(data)
+    est = estimator(spec, total_weight, label)
+    if spec.family in ("forest", "boosting") and "maxMemoryInMB" not in spec.params:
+        est = est.setMaxMemoryInMB(node_budget_mb(train.sparkSession))
+    return est.fit(data)
 
 
 def positive_score(model, rows: DataFrame, keep: list[str]) -> DataFrame:
