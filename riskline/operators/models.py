@@ -60,8 +60,8 @@ class ModelSpec:
     balanced: bool = False
 
 
-def reference_specs(n_features: int) -> list[ModelSpec]:
-    """The three families with the settings of the reference training run, in declaration order."""
+def standard_specs(n_features: int) -> list[ModelSpec]:
+    """The three families at full size (300 trees, 200 boosting rounds), in declaration order."""
     return [
         ModelSpec("logistic_regression", "logistic", {"maxIter": 2000, "tol": 1e-10}, balanced=True),
         ModelSpec("random_forest", "forest",

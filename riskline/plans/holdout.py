@@ -20,6 +20,7 @@ from riskline.operators.thresholds import (MAX_CANDIDATES, best_thresholds, cand
 from riskline.schema import MODEL_ORDER, RUN_MODEL, RUN_MODEL_SPLIT
 from riskline.sources.tables import read_table
 
+# Thresholds evaluated by default: the conventional 0.5 and the threshold tuned in an earlier training run.
 DEFAULT_THRESHOLDS = [0.5, 0.39276450540186747]
 
 
