@@ -39,18 +39,20 @@ def build_session(master: str | None = "local[*]", app_name: str = "riskline",
     return builder.getOrCreate()
 
 
+_LOCAL_ROOTS: dict[str, str] = {}
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """Return the shared checkpoint folder, creating a local one only for local sessions."""
     sc = spark.sparkContext
-    root = spark.conf.get(CHECKPOINT_CONF, None) or sc.getConf().get(CHECKPOINT_CONF, None)
-    if not root:
-        root = sc.getCheckpointDir()
+    root = (spark.conf.get(CHECKPOINT_CONF, None) or sc.getConf().get(CHECKPOINT_CONF, None)
+            or sc.getCheckpointDir() or _LOCAL_ROOTS.get(sc.applicationId))
     if not root:
         if not sc.master.startswith("local"):
             raise RuntimeError(
                 f"{CHECKPOINT_CONF} is not set; point it at a folder every executor can reach")
         root = tempfile.mkdtemp(prefix="riskline-")
-        spark.conf.set(CHECKPOINT_CONF, root)
+        _LOCAL_ROOTS[sc.applicationId] = root
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(root)
     return root
