@@ -40,14 +40,22 @@ def _memory_mb(text: str) -> int:
     return int(float(text))
 
 
+def executor_heap_mb(spark) -> int:
+    """Heap of one executor: the JVM's own in local mode, spark.executor.memory on a cluster."""
+    sc = spark.sparkContext
+    if sc.master.startswith("local"):
+        return int(sc._jvm.java.lang.Runtime.getRuntime().maxMemory()) // (1024 * 1024)
+    return _memory_mb(sc.getConf().get("spark.executor.memory", "1g"))
+
+
 def node_budget_mb(spark) -> int:
     """Histogram memory per tree-growing pass: an eighth of an executor heap, 256 MB to 2 GB."""
-    conf = spark.sparkContext.getConf()
-    if spark.sparkContext.master.startswith("local"):
-        heap = int(spark.sparkContext._jvm.java.lang.Runtime.getRuntime().maxMemory()) // (1024 * 1024)
-    else:
-        heap = _memory_mb(conf.get("spark.executor.memory", "1g"))
-    return max(256, min(2048, heap // 8))
+    return max(256, min(2048, executor_heap_mb(spark) // 8))
+
+
+def fit_parallelism(spark, wanted: int) -> int:
+    """How many fits may run at once: one per 4 GB of executor heap, at most ``wanted``."""
+    return max(1, min(wanted, executor_heap_mb(spark) // 4096))
 
 
 @dataclass
