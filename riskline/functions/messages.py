@@ -25,9 +25,28 @@ def double_struct_schema(fields: list[str]) -> T.StructType:
     return T.StructType([T.StructField(f, T.DoubleType(), True) for f in fields])
 
 
+# Words Spark's JSON reader also accepts inside quotes as non-numeric numbers.
+_SPECIAL_WORDS = ["NaN", "+NaN", "-NaN", "Infinity", "+Infinity", "-Infinity", "INF", "+INF", "-INF"]
+
+
 def json_doubles(text: Column, fields: list[str]) -> Column:
-    """A struct of nullable doubles, one per field, read from JSON text."""
-    return F.from_json(text, double_struct_schema(fields), JSON_OPTIONS)
+    """A struct of nullable doubles, one per field, read from JSON text.
+
+    Spark's reader also turns the strings "NaN" and "Infinity" into numbers;
+    those are strings, not JSON numbers, so they become null. Only texts holding
+    such a quoted word take the extra parse that tells them apart (a bare NaN
+    token comes back quoted from the map parse, a string comes back bare).
+    """
+    parsed = F.from_json(text, double_struct_schema(fields), JSON_OPTIONS)
+    suspect = text.rlike(r'"[+-]?(NaN|Infinity|INF)"')
+    raw = json_object_map(text)
+    checked = []
+    for f in fields:
+        x = parsed.getField(f)
+        quoted = (F.isnan(x) | (F.abs(x) == F.lit(float("inf")))) & raw.getItem(f).isin(*_SPECIAL_WORDS)
+        checked.append(F.when(quoted, F.lit(None).cast("double")).otherwise(x).alias(f))
+    # The map parse sits in one branch, so ordinary texts never run it.
+    return F.when(suspect, F.struct(*checked)).otherwise(parsed)
 
 
 def json_object_map(text: Column) -> Column:
