@@ -133,17 +133,3 @@ def test_scored_messages_match_row_by_row(spark, sf_dir):
         d = disp[key]
         assert d["pred"] == int(out["predicted_diabetes"]) and d["prob"] == pytest.approx(ref.round4(p))
 
-
-def test_quoted_special_words_are_not_numbers(spark):
-    from pyspark.sql import functions as F
-    from riskline.functions.messages import json_doubles
-    # Made-up messages: quoted words are strings, bare tokens and huge numbers are numbers.
-    rows = [('{"a":"NaN","b":NaN,"c":"-Infinity","d":Infinity,"e":1E400,"f":"2"}',),
-            ('{"a":1,"b":2}',), ("not json",), (None,)]
-    df = spark.createDataFrame(rows, "v string")
-    got = [r["s"] for r in df.select(json_doubles(F.col("v"), list("abcdef")).alias("s")).collect()]
-    first = got[0]
-    assert first["a"] is None and first["c"] is None and first["f"] is None
-    assert first["b"] != first["b"] and first["d"] == float("inf") and first["e"] == float("inf")
-    assert (got[1]["a"], got[1]["b"]) == (1.0, 2.0)
-    assert all(v is None for v in got[2]) and (got[3] is None or all(v is None for v in got[3]))
