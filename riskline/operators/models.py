@@ -26,36 +26,13 @@ VECTOR = "features_vec"
 WEIGHT = "class_weight"
 
 
-# How deep forests are grown, not what they learn: cached node ids and a larger
-# node budget per pass (sized from the heap, see node_budget_mb) cut the number
-# of passes over the data for deep trees.
+#: Cached node ids cut the number of passes over the data for deep trees.
 TREE_SCHEDULE = {"cacheNodeIds": True, "checkpointInterval": 10}
-
-
-def _memory_mb(text: str) -> int:
-    units = {"k": 1 / 1024, "m": 1, "g": 1024, "t": 1024 * 1024}
-    text = text.strip().lower().rstrip("b")
-    if text and text[-1] in units:
-        return int(float(text[:-1]) * units[text[-1]])
-    return int(float(text))
-
-
-def executor_heap_mb(spark) -> int:
-    """Heap of one executor: the JVM's own in local mode, spark.executor.memory on a cluster."""
-    sc = spark.sparkContext
-    if sc.master.startswith("local"):
-        return int(sc._jvm.java.lang.Runtime.getRuntime().maxMemory()) // (1024 * 1024)
-    return _memory_mb(sc.getConf().get("spark.executor.memory", "1g"))
-
-
-def node_budget_mb(spark) -> int:
-    """Histogram memory per tree-growing pass: an eighth of an executor heap, 256 MB to 2 GB."""
-    return max(256, min(2048, executor_heap_mb(spark) // 8))
-
-
-def fit_parallelism(spark, wanted: int) -> int:
-    """How many fits may run at once: one per 4 GB of executor heap, at most ``wanted``."""
-    return max(1, min(wanted, executor_heap_mb(spark) // 4096))
+#: Histogram memory of a tree-growing pass, in MB. It decides which nodes grow together
+#: and so which features they draw; it is fixed, so that a model depends on data and seed alone.
+NODE_BUDGET_MB = 512
+#: Fits that run at once in cross-validation.
+FITS_AT_ONCE = 3
 
 
 @dataclass
@@ -134,7 +111,7 @@ def fit(spec: ModelSpec, train: DataFrame, label: str):
     total_weight = float(data.count()) if spec.family == "logistic" else None
     est = estimator(spec, total_weight, label)
     if spec.family in ("forest", "boosting") and "maxMemoryInMB" not in spec.params:
-        est = est.setMaxMemoryInMB(node_budget_mb(train.sparkSession))
+        est = est.setMaxMemoryInMB(NODE_BUDGET_MB)
     return est.fit(data)
 
 

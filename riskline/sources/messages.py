@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskline.functions.messages import value_text
-from riskline.sources.tables import read_table
+from riskline.sources.storage import is_folder
+from riskline.sources.tables import read_table, table_path
 
 TOPIC_SCHEMA = ("kafka_partition int, kafka_offset bigint, kafka_timestamp timestamp, "
                 "message_value binary")
@@ -30,8 +31,11 @@ def topic_stream(spark: SparkSession, path: str, fmt: str = "parquet", options:
     For ``fmt='kafka'`` the broker options (``kafka.bootstrap.servers``,
     ``subscribe``) come in ``options`` and ``starting`` sets
     ``startingOffsets``; like any start position it applies only when the
-    query has no checkpoint yet. File sources always start at the beginning.
+    query has no checkpoint yet. File sources always start at the beginning and
+    refuse any other start.
     """
+    if fmt != "kafka" and starting != "earliest":
+        raise ValueError(f"a {fmt} topic can only be read from the earliest message, not from {starting!r}")
     opts = dict(options or {})
     if fmt == "kafka":
         opts.setdefault("startingOffsets", starting)
@@ -51,9 +55,12 @@ def landed_topic_stream(spark: SparkSession, data_dir: str, name: str, **kwargs)
 
     The file source watches the folder and picks the topic's files by name:
     ``<name>.parquet`` and later landings ``<name>-<suffix>.parquet`` join the
-    stream as they appear.
+    stream as they appear. A topic landed as a folder of part files is streamed
+    from that folder.
     """
     opts = dict(kwargs.pop("options", None) or {})
+    if is_folder(spark, table_path(data_dir, name)):
+        return topic_stream(spark, table_path(data_dir, name), options=opts, **kwargs)
     opts.setdefault("pathGlobFilter", f"{{{name}.parquet,{name}-*.parquet}}")
     return topic_stream(spark, data_dir, options=opts, **kwargs)
 

@@ -11,17 +11,13 @@ def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan over all cores when it yields fewer partitions than cores.
-
-    A table landed as one file with one row group scans as a single task, which
-    leaves JSON and CSV parsing on one core. Large inputs span many files and
-    row groups and pass through unchanged, so no shuffle is added at scale.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+#: Partitions that a scan is spread over if it has fewer; a fixed number, so only small tables are ever moved.
+SCAN_PARTITIONS = 8
+
+
+def spread(df: DataFrame, partitions: int = SCAN_PARTITIONS) -> DataFrame:
+    """Spread a scan of fewer than ``partitions`` partitions, such as a table landed as one file, over that many tasks."""
+    return df.repartition(partitions) if df.rdd.getNumPartitions() < partitions else df
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str, spread_rows: bool = True) -> DataFrame:

@@ -140,3 +140,19 @@ def test_online_demo_scores_every_online_record(spark, small_dir, tmp_path):
     kinds = {r["kind"] for r in lines.select("kind").distinct().collect()}
     assert kinds == {"prediction"}
     assert lines.filter(~F.col("line").rlike(r"^prediction=[01] \((NO_)?DIABETES\) \| prob=\d\.\d{4}$")).count() == 0
+
+
+def test_folder_topic_gives_the_same_rows(spark, odd_dir, tmp_path):
+    table = pq.read_table(f"{odd_dir}/health_messages.parquet")
+    folder = tmp_path / "health_messages.parquet"
+    folder.mkdir()
+    third = -(-table.num_rows // 3)
+    for part in range(3):
+        pq.write_table(table.slice(part * third, third), folder / f"part-{part}.parquet")
+    cols = ["kafka_partition", "kafka_offset", "value"]
+    assert _bag(jobs.read_message_source(spark, str(tmp_path), base=_base()), cols) == _bag(jobs.read_message_source(spark, odd_dir, base=_base()), cols)
+
+
+def test_folder_topics_refuse_the_latest_position(spark, odd_dir):
+    with pytest.raises(ValueError, match="latest"):
+        jobs.read_message_source(spark, odd_dir, base=_base(), starting="latest")
