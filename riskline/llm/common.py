@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskline.session import checkpoint_root
+from riskline.session import checkpoint_root, work_dir
 from riskline.sources.tables import table_path
 
 #: Text handled at a time inside a task, in bytes; bounds a Python worker's memory.
@@ -28,6 +28,13 @@ def saved(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def written(df: DataFrame, name: str) -> DataFrame:
+    """Like ``saved``, as Parquet: for large tables, which take less room by columns."""
+    path = work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def fold(key: Column | str, folds: int) -> Column:
     """A row's fold: the CRC-32 of its key as text, modulo the number of folds; null keys count as empty."""
     key = F.col(key) if isinstance(key, str) else key
