@@ -126,27 +126,32 @@ def decode_predictions(topic: DataFrame, keep: list[str] | None = None) -> DataF
     text = value_text(F.col("message_value"))
     keys = json_keys(text)
     nums = json_doubles(text, [DECISION_COL, LEGACY_DECISION_COL, PROB_COL])
-    decision = F.when(F.array_contains(keys, DECISION_COL), nums.getField(DECISION_COL)).otherwise(
-        nums.getField(LEGACY_DECISION_COL))
-    kind = (F.when(keys.isNull(), F.lit("raw"))
-            .when(decision.isNull(), F.lit("passthrough"))
+    has_decision = F.coalesce(F.array_contains(keys, DECISION_COL), F.lit(False))
+    decision = F.when(has_decision, nums.getField(DECISION_COL)).otherwise(nums.getField(LEGACY_DECISION_COL))
+    decoded = topic.select(*keep, keys.isNull().alias("_raw"), F.when(has_decision, DECISION_COL).otherwise(LEGACY_DECISION_COL).alias("_key"),
+                           decision.alias("_d"), nums.getField(PROB_COL).alias("_p"), text.alias("raw"))
+    pred, prob = _unless_quoted("_d", F.col("_key")), _unless_quoted("_p", F.lit(PROB_COL))
+    kind = (F.when(F.col("_raw"), F.lit("raw"))
+            .when(pred.isNull(), F.lit("passthrough"))
             .otherwise(F.lit("prediction")))
-    return topic.select(*keep, kind.alias("kind"), decision.alias("_d"), nums.getField(PROB_COL).alias("_p"),
-                        text.alias("raw")).select(
-        *keep, "kind",
-        F.when(F.col("kind") == "prediction", F.col("_d")).alias("pred"),
-        F.when(F.col("kind") == "prediction", F.col("_p")).alias("prob"),
-        "raw")
+    return decoded.select(*keep, kind.alias("kind"), F.when(kind == "prediction", pred).alias("pred"),
+                          F.when(kind == "prediction", prob).alias("prob"), "raw")
+
+
+def _unless_quoted(number: str, key: Column) -> Column:
+    """The number, or null where it is a quoted "NaN" or "Infinity", which the JSON reader takes for a number."""
+    quoted = F.rlike(F.col("raw"), F.concat(F.lit('"'), key, F.lit(r'"\s*:\s*"')))
+    return F.when(~is_finite(F.col(number)) & quoted, F.lit(None)).otherwise(F.col(number))
 
 
 def prediction_line(pred: Column, prob: Column, kind: Column, raw: Column) -> Column:
-    """'prediction=P (CLASS)' plus ' | prob=0.1234' when there is a probability; raw text otherwise."""
+    """'prediction=P (CLASS)' plus ' | prob=0.1234' when there is a probability; raw text otherwise, and for a NaN decision."""
     p = F.when(F.abs(pred) < F.lit(2.0 ** 62), pred.cast("bigint"))
     cls = F.when(p == 1, F.lit(POSITIVE_CLASS_NAME)).otherwise(F.lit(NEGATIVE_CLASS_NAME))
     head = F.concat(F.lit("prediction="), p.cast("string"), F.lit(" ("), cls, F.lit(")"))
     tail = F.when(prob.isNotNull(), F.concat(F.lit(" | prob="), F.format_string("%.4f", F.round(prob, 4))))
     line = F.concat(head, F.coalesce(tail, F.lit("")))
-    return F.when(kind == "prediction", line).otherwise(raw)
+    return F.when(kind == "prediction", F.coalesce(line, raw)).otherwise(raw)
 
 
 def decode_prediction_messages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,9 +27,14 @@ def training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 CURATED_COLUMNS = curation.META + [LABEL] + FEATURES
 
 
-def _latest_version(spark: SparkSession, table_dir: str) -> int:
-    versions = [int(n[2:]) for n in storage.child_names(spark, table_dir) if n.startswith("v=")]
-    return max(versions, default=0)
+def _versions(spark: SparkSession, table_dir: str) -> tuple[int, int]:
+    """The latest complete version and the latest of all, 0 for none; a stopped run leaves an incomplete one.
+
+    A version is complete once its quarantine, which is written last, has its success marker.
+    """
+    versions = sorted((int(n[2:]) for n in storage.child_names(spark, table_dir) if n.startswith("v=")), reverse=True)
+    complete = (v for v in versions if "_SUCCESS" in storage.child_names(spark, os.path.join(table_dir, f"v={v:06d}", "quarantine")))
+    return next(complete, 0), max(versions, default=0)
 
 
 def merge_training_table(spark: SparkSession, raw: DataFrame, table_dir: str) -> str:
@@ -43,7 +48,7 @@ def merge_training_table(spark: SparkSession, raw: DataFrame, table_dir: str) ->
     """
     cols = curation.META + [LABEL] + FEATURES
     incoming = raw.select(*cols)
-    current = _latest_version(spark, table_dir)
+    current, last = _versions(spark, table_dir)
     if current:
         prev = os.path.join(table_dir, f"v={current:06d}")
         kept = spark.read.parquet(os.path.join(prev, "curated")).select(
@@ -52,7 +57,7 @@ def merge_training_table(spark: SparkSession, raw: DataFrame, table_dir: str) ->
         incoming = incoming.unionByName(kept).unionByName(held)
     latest = curation.latest_revision(incoming, columns=cols[1:])
     checked = latest.withColumn("reason", curation.rejection_reason())
-    target = os.path.join(table_dir, f"v={current + 1:06d}")
+    target = os.path.join(table_dir, f"v={last + 1:06d}")
     # Written once; both outputs read the written state, not the lineage.
     checked.write.mode("overwrite").parquet(os.path.join(target, "state"))
     state = spark.read.parquet(os.path.join(target, "state"))

@@ -133,3 +133,16 @@ def test_scored_messages_match_row_by_row(spark, sf_dir):
         d = disp[key]
         assert d["pred"] == int(out["predicted_diabetes"]) and d["prob"] == pytest.approx(ref.round4(p))
 
+
+
+@pytest.mark.parametrize(("text", "kind", "line"), [
+    ('{"predicted_diabetes": "NaN"}', "passthrough", '{"predicted_diabetes": "NaN"}'),
+    ('{"prediction": "Infinity"}', "passthrough", '{"prediction": "Infinity"}'),
+    ('{"predicted_diabetes": NaN}', "prediction", '{"predicted_diabetes": NaN}'),
+    ('{"predicted_diabetes": 1, "prob_diabetes": "NaN", "prediction": "x"}', "prediction", None),
+])
+def test_decisions_that_are_no_numbers(spark, text, kind, line):
+    # The messages are made up for the test.
+    row = messages.monitor_lines(spark.createDataFrame([(1, text)], "id int, message_value string"), ["id"]).first()
+    assert row["kind"] == kind
+    assert row["line"] == line if line else row["line"].startswith("prediction=1 (")

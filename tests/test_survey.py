@@ -97,3 +97,12 @@ def test_training_table_upsert(spark, odd_dir, tmp_path):
     rejected = curation.rejected_rows(raw)
     assert q.count() == rejected.count()
     assert set(r["reason"] for r in q.select("reason").distinct().collect()) <= {"label", "missing", "non_finite"}
+
+
+def test_training_table_ignores_a_half_written_version(spark, odd_dir, tmp_path):
+    raw, table = survey.raw_responses(spark, odd_dir), str(tmp_path / "table")
+    first = spark.read.parquet(survey.merge_training_table(spark, raw, table) + "/curated")
+    (tmp_path / "table" / "v=000002" / "state").mkdir(parents=True)
+    again = survey.merge_training_table(spark, raw, table)
+    assert again.endswith("v=000003")
+    assert sorted(map(str, spark.read.parquet(again + "/curated").collect())) == sorted(map(str, first.collect()))
