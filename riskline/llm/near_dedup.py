@@ -4,9 +4,11 @@ A document is a weighted set of five-word shingles: how often each occurs, times
 weight that falls the more documents share it. Improved consistent weighted
 sampling draws shingles so that two documents agree on a draw as often as their
 weighted Jaccard similarity says. Documents that agree on all draws of a band
-are compared in full. Equal texts are one node from the start, and in each band's
-bucket every text is compared with the bucket's first and last one, so the work
-grows with the number of documents however large a group of copies is.
+are compared in full. Equal texts are one node from the start. In each band's
+bucket every text is first compared with the bucket's first and last one and with
+the one that meets most others, mostly the original of edited copies. Where this
+leaves a bucket in several groups, the texts outside its main group are compared
+with all others, in blocks of bounded size.
 """
 
 from __future__ import annotations
@@ -31,6 +33,9 @@ BANDS, DRAWS = 12, 3
 COUNTERS = 1 << 20
 #: How much more a shingle of one document weighs than one that all documents share.
 RARITY = 0.25
+#: Bytes of text in one part of a crowded bucket; two parts are compared at a time.
+PART_BYTES = 1 << 20
+_PLACE = ["band", "bucket"]
 _ROW_BITS = 20
 _HASH_BITS = 64 - _ROW_BITS
 
@@ -122,6 +127,46 @@ def similarity(pairs: list[tuple[bytes, bytes]], rare: np.ndarray) -> np.ndarray
     return np.bincount(owner, np.minimum(left, right), n) / np.maximum(np.bincount(owner, np.maximum(left, right), n), 1e-12)
 
 
+def joining_links(texts: list[bytes], roots: np.ndarray, rare: np.ndarray, least: float) -> list[tuple[int, int]]:
+    """Pairs of similar texts, by place, that join all groups which any similar pair would join.
+
+    Texts with equal ``roots`` are in one group from the start. Each text is compared
+    with all those in other groups, found by the shingles they share; small groups come
+    first, and after each link the text most like the last one, as it may link many more.
+    """
+    n = len(texts)
+    rows, hashes, uses, _ = shingles(texts)
+    weight = weights(hashes, uses, rare)
+    total = np.bincount(rows, weight, n)
+    own = np.searchsorted(rows, np.arange(n + 1))
+    column, sizes = np.unique(hashes, return_inverse=True, return_counts=True)[1:]
+    starts = np.cumsum(sizes) - sizes
+    order = np.argsort(column, kind="stable")
+    holders, held = rows[order], weight[order]
+    group = np.unique(roots, return_inverse=True)[1]
+    waiting = np.argsort(-np.bincount(group)[group], kind="stable").tolist()
+    left = np.ones(n, bool)
+    links = []
+    while waiting:
+        one = waiting.pop()
+        others = left & (group != group[one])
+        if not left[one] or not others.any():
+            continue
+        left[one] = False
+        mine = slice(own[one], own[one + 1])
+        uses = sizes[column[mine]]
+        at = np.arange(uses.sum()) + np.repeat(starts[column[mine]] - np.cumsum(uses) + uses, uses)
+        both = np.bincount(holders[at], np.minimum(held[at], np.repeat(weight[mine], uses)), n)
+        alike = np.where(others, both / np.maximum(total + total[one] - both, 1e-12), 0)
+        near = np.flatnonzero(alike >= least)
+        if len(near):
+            joined, first = np.unique(group[near], return_index=True)
+            links += [(one, int(other)) for other in near[first]]
+            group[np.isin(group, joined)] = group[one]
+            waiting.append(int(np.argmax(alike)))
+    return links
+
+
 def near_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", least: float = SIMILARITY) -> DataFrame:
     """Group texts that are equal or near copies, directly or through others.
 
@@ -145,11 +190,15 @@ def near_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", least:
     signed = saved(docs.select(key, text).mapInArrow(sign, f"key {kind}, node long, bands array<long>"))
     nodes = signed.where("node is not null").groupBy("node").agg(F.min("key").alias("first"), F.first("bands").alias("bands"))
     members = saved(nodes.select("node", F.posexplode("bands").alias("band", "bucket")))
-    ends = saved(members.groupBy("band", "bucket").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low != high"))
-    pairs = members.join(ends, ["band", "bucket"]).select("node", F.explode(F.array("low", "high")).alias("other")).where("node != other") \
-        .select(F.greatest("node", "other").alias("a"), F.least("node", "other").alias("b")).distinct()
-    links = _verified(saved(pairs), docs, signed, key, text, rare, least)
-    groups = connected_groups(links)
+    ends = saved(members.groupBy(_PLACE).agg(F.min("node").alias("low"), F.max("node").alias("high"), F.count("*").alias("texts")).where("low != high"))
+    crowds = members.join(ends.where("texts > 3").select(*_PLACE, "texts"), _PLACE)
+    crowds = saved(crowds.join(crowds.groupBy("node").agg(F.sum("texts").alias("met")), "node").select(*_PLACE, "node", "met"))
+    hubs = crowds.groupBy(_PLACE).agg(F.max(F.struct("met", "node"))["node"].alias("other"))
+    pairs = members.join(ends, _PLACE).select("node", F.explode(F.array("low", "high")).alias("other")).unionByName(crowds.join(hubs, _PLACE).select("node", "other")) \
+        .where("node != other").select(F.greatest("node", "other").alias("a"), F.least("node", "other").alias("b")).distinct()
+    groups = connected_groups(_verified(saved(pairs), docs, signed, key, text, rare, least))
+    more = _joined(crowds, groups, docs, signed, key, text, rare, least)
+    groups = connected_groups(groups.select(F.col("node").alias("a"), F.col("root").alias("b")).unionByName(more))
     firsts = signed.where("node is not null").groupBy("node").agg(F.min("key").alias("first"))
     rooted = saved(firsts.join(groups, "node", "left").select("node", "first", F.coalesce("root", "node").alias("root")))
     classes = saved(rooted.groupBy("root").agg(F.min("first").alias("class_id")))
@@ -158,18 +207,22 @@ def near_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", least:
         F.col("key").alias(key), F.when(F.col("node").isNull(), F.col("key")).otherwise(F.col("class_id")).alias("class_id"), "group")
 
 
-def _verified(pairs: DataFrame, docs: DataFrame, signed: DataFrame, key: str, text: str, rare: Broadcast, least: float) -> DataFrame:
-    """Pairs of nodes whose texts are similar enough, compared in full; each node's text is read from one of its documents."""
+def _texts(wanted: DataFrame, docs: DataFrame, signed: DataFrame, key: str, text: str) -> DataFrame:
+    """The text of each node in ``wanted``, read from one of its documents."""
 
     def numbered(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in by_size(batches, text):
             values = byte_values(batch.column(text))
             yield pa.RecordBatch.from_arrays([pa.array(shingles(values)[3].view(np.int64)), pa.array(values, pa.binary())], ["node", "text"])
 
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     chosen = saved(signed.join(wanted, "node").groupBy("node").agg(F.min("key").alias("key")))
-    texts = saved(docs.select(F.col(key).alias("key"), text).join(chosen.select("key").distinct(), "key", "left_semi").select(text)
-                  .mapInArrow(numbered, "node long, text binary").dropDuplicates(["node"]))
+    return saved(docs.select(F.col(key).alias("key"), text).join(chosen.select("key").distinct(), "key", "left_semi").select(text)
+                 .mapInArrow(numbered, "node long, text binary").dropDuplicates(["node"]))
+
+
+def _verified(pairs: DataFrame, docs: DataFrame, signed: DataFrame, key: str, text: str, rare: Broadcast, least: float) -> DataFrame:
+    """Pairs of nodes whose texts are similar enough, compared in full."""
+    texts = _texts(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), docs, signed, key, text)
 
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in by_size(batches, "left"):
@@ -181,6 +234,34 @@ def _verified(pairs: DataFrame, docs: DataFrame, signed: DataFrame, key: str, te
         .select("a", "b", "left", "right").mapInArrow(compare, "a long, b long")
 
 
+def _joined(crowds: DataFrame, groups: DataFrame, docs: DataFrame, signed: DataFrame, key: str, text: str, rare: Broadcast, least: float) -> DataFrame:
+    """Links between the groups that are left in each bucket, from comparing all texts of different groups.
+
+    The group of the text that meets most others is the bucket's main one. The other texts
+    and the main group are cut into parts of bounded size, and each part of the others
+    meets every part. Buckets of the same texts count once.
+    """
+    crowds = saved(crowds.join(groups, "node", "left").select(*_PLACE, "node", "met", F.coalesce("root", "node").alias("root")))
+    split = crowds.groupBy(_PLACE).agg(F.max(F.struct("met", "node", "root"))["root"].alias("main"), F.min("root").alias("low"), F.max("root").alias("high"),
+                                       F.bit_xor(F.xxhash64("node")).alias("who"), F.count("*").alias("texts"))
+    split = saved(split.where("low != high").dropDuplicates(["who", "texts"]).select(*_PLACE, "main"))
+    inside = saved(crowds.join(split, _PLACE).select(*_PLACE, "node", "root", (F.col("root") != F.col("main")).alias("stray")))
+    texts = _texts(inside.select("node").distinct(), docs, signed, key, text)
+    parts = inside.join(texts.select("node", F.length("text").alias("size")), "node") \
+        .groupBy(_PLACE).agg(*(F.ceil(F.sum(F.when(F.col("stray") == side, F.col("size"))) / PART_BYTES).alias(name) for side, name in ((True, "stray_parts"), (False, "main_parts"))))
+    dealt = inside.join(parts, _PLACE).withColumn("part", F.expr("if(stray, pmod(node, stray_parts), stray_parts + pmod(node, main_parts))")) \
+        .withColumn("other", F.expr("explode(if(stray, filter(sequence(0L, stray_parts + main_parts - 1), x -> x != part), sequence(0L, stray_parts - 1)))")) \
+        .select(*_PLACE, F.least("part", "other").alias("left"), F.greatest("part", "other").alias("right"), "node", "root")
+
+    def link(block: pa.Table) -> pa.Table:
+        block = block.combine_chunks()
+        nodes = block.column("node").to_numpy()
+        found = np.array(joining_links(block.column("text").to_pylist(), block.column("root").to_numpy(), rare.value, least), np.int64).reshape(-1, 2)
+        return pa.table({"a": nodes[found[:, 0]], "b": nodes[found[:, 1]]})
+
+    return dealt.join(texts, "node").groupBy(*_PLACE, "left", "right").applyInArrow(link, "a long, b long")
+
+
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every document the class of its near copies: doc_id, class_id (the smallest doc_id among them) and group."""
     return near_groups(read(spark, data_dir, "documents"))

@@ -30,6 +30,39 @@ def test_near_copies_share_a_class(spark):
     assert near_dedup.near_groups(docs.limit(0)).count() == 0
 
 
+def edited(words, edits, seed):
+    words = list(words)
+    for i, place in enumerate(np.random.default_rng(seed).choice(len(words), edits, replace=False)):
+        words[place] = f"edit{seed}x{i}"
+    return " ".join(words)
+
+
+def test_edited_copies_are_found_through_their_original(spark):
+    """The copies are like their original, but not like each other."""
+    base = prose(5, 300)
+    docs = spark.createDataFrame([(0, " ".join(base)), *((i, edited(base, 5, i)) for i in range(1, 121)), (500, " ".join(prose(6, 300)))], "doc_id long, text string")
+    expected = {**dict.fromkeys(range(121), 0), 500: 500}
+    assert {r["doc_id"]: r["class_id"] for r in near_dedup.near_groups(docs).collect()} == expected
+
+
+def test_joining_links_equal_brute_force():
+    bases = [prose(seed, 120) for seed in range(6)]
+    texts = [edited(bases[i % 6], i % 4, i).encode() for i in range(90)]
+    rare = np.ones(near_dedup.COUNTERS, np.float32)
+    pairs = [(i, j) for i in range(90) for j in range(i)]
+    alike = near_dedup.similarity([(texts[i], texts[j]) for i, j in pairs], rare) >= 0.8
+
+    def groups(links):
+        root = list(range(90))
+        for a, b in links:
+            root = [root[a] if x == root[b] else x for x in root]
+        return {frozenset(i for i in range(90) if root[i] == x) for x in root}
+
+    found = near_dedup.joining_links(texts, np.arange(90), rare, 0.8)
+    assert groups(found) == groups(p for p, near in zip(pairs, alike, strict=True) if near)
+    assert len(found) < 90
+
+
 def test_one_occurrence_of_each_line_stays(spark):
     line, other = " ".join(prose(1, 40)), " ".join(prose(2, 40))
     near = line.replace(line.split()[7], "wordy", 1)
