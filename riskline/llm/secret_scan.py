@@ -25,9 +25,9 @@ KINDS = ("assign", "access", "hex", "guess")
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
-#: Words that announce a credential, and the value after them up to white space or a closing quote.
+#: Words that announce a credential, alone or at the end of a name like db_password, and the value after them up to white space or a closing quote.
 CONTEXT = re.compile(
-    r"""\b(?:pass(?:word|wd|phrase|code)|pwd|secret|token|credentials?|api[_ -]?key|access[_ -]?key|private[_ -]?key|bearer)\b"""
+    r"""(?<![^\W_])(?:pass(?:word|wd|phrase|code)|pwd|secret|token|credentials?|(?:api|access|private|secret)[_ -]?key|bearer)\b"""
     r"""["']?(?:\x20*(?:=>|[:=])\x20*|\x20is\x20)["']?([^\s"'<>]+)""", re.I | re.A)
 DATE = re.compile(r"(?:19|20)\d\d[-./]?(?:0[1-9]|1[0-2])[-./]?(?:0[1-9]|[12]\d|3[01])|(?:0[1-9]|[12]\d|3[01])[-./]?(?:0[1-9]|1[0-2])[-./]?(?:19|20)\d\d|(?:19|20)\d\d")
 REPEAT = re.compile(r"(.)\1{2,}", re.S)
@@ -88,18 +88,16 @@ def find_secrets(text: str, ranks: Mapping[str, int], least: float = GUESS_DIGIT
     """Every secret of a text as (kind, start, end), in characters, ordered by start and kind.
 
     Of each kind, spans are leftmost and don't overlap. An "assign" span runs from
-    the name to the end of the value; a "guess" span holds the value alone and is
-    left out where a pattern has found something.
+    the name to the last character that its pattern knows; a "guess" span holds the
+    whole value alone, also where a pattern has found a part of it or all.
     """
     found = [("assign", *m.span()) for m in ASSIGN.finditer(text) if len(m[2]) >= 6]
     found += [("access", *m.span()) for m in ACCESS.finditer(text)]
     found += [("hex", *m.span()) for m in HEX.finditer(text)]
-    taken = sorted(x[1:] for x in found)
     for m in CONTEXT.finditer(text):
         value = m[1].rstrip(".,;:!?)]}")
-        start, end = m.start(1), m.start(1) + len(value)
-        if len(value) >= 6 and not any(a < end and start < b for a, b in taken) and guess_digits(value, ranks) >= least:
-            found.append(("guess", start, end))
+        if len(value) >= 6 and guess_digits(value, ranks) >= least:
+            found.append(("guess", m.start(1), m.start(1) + len(value)))
     return sorted(found, key=lambda x: (x[1], KINDS.index(x[0])))
 
 
