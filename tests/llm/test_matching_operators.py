@@ -2,6 +2,7 @@
 
 import numpy as np
 
+import corpus_pipeline
 from riskline.llm import exact_search, graph_search, line_dedup, near_dedup, page_text
 from riskline.llm.components import connected_groups
 
@@ -45,6 +46,15 @@ def test_edited_copies_are_found_through_their_original(spark):
     assert {r["doc_id"]: r["class_id"] for r in near_dedup.near_groups(docs).collect()} == expected
 
 
+def test_one_row_of_each_group_stays(spark):
+    base, other, third = (" ".join(prose(seed)) for seed in (1, 2, 3))
+    rows = [(1, base), (1, base), (2, f"{base} end"), (2, other), (None, third), (None, third), (None, f"{base} tail"), (4, ""), (4, ""), (5, None)]
+    kept = corpus_pipeline.drop_near_duplicates(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    texts = [r["text"] for r in kept]
+    assert sum((t or "").startswith(base) for t in texts) == 1
+    assert sorted((t or "") for t in texts if not (t or "").startswith(base)) == sorted(["", "", "", other, third])
+
+
 def test_joining_links_equal_brute_force():
     bases = [prose(seed, 120) for seed in range(6)]
     texts = [edited(bases[i % 6], i % 4, i).encode() for i in range(90)]
