@@ -15,6 +15,7 @@ from riskline.functions.metrics import (COUNT_COLS, RATIO_COLS, neg_f1, pos_f1,
                                         ratio_columns, recall, weighted_f1)
 from riskline.functions.scores import decide, holdout_score, logistic
 from riskline.operators.evaluation import confusion_by_group, evaluate, evaluate_at_column
+from riskline.operators.running import running_totals
 from riskline.operators.thresholds import (MAX_CANDIDATES, best_thresholds, candidate_sweep,
                                            sweep_curve)
 from riskline.schema import MODEL_ORDER, RUN_MODEL, RUN_MODEL_SPLIT
@@ -113,6 +114,42 @@ def select_best_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return best.select("run_id", "model_name", "weighted_f1")
 
 
+def ranking_measures(scored: DataFrame, group_cols: list[str]) -> DataFrame:
+    """Area under the ROC curve and average precision per group, ties counted half and as one step.
+
+    Rows are reduced to counts per distinct score; running totals from the highest
+    score down then give, for each score, the rows ranked above it.
+    """
+    counts = (scored.filter(F.col("score").isNotNull() & ~F.isnan("score"))
+              .groupBy(*group_cols, "score").agg(F.count_if(F.col("label") == 1).alias("pos"),
+                                                 F.count_if(F.col("label") == 0).alias("neg")))
+    ranked = running_totals(counts, group_cols, -F.col("score"), {"tp": "pos", "fp": "neg"})
+    pairs = F.sum(F.col("neg") * (F.col("tp") - F.col("pos") / 2))
+    steps = F.sum(F.when(F.col("pos") > 0, F.col("pos") * F.col("tp") / (F.col("tp") + F.col("fp"))).otherwise(F.lit(0.0)))
+    sums = ranked.groupBy(*group_cols).agg(F.sum("pos").alias("positives"), F.sum("neg").alias("negatives"),
+                                           pairs.alias("_pairs"), steps.alias("_steps"))
+    both = (F.col("positives") > 0) & (F.col("negatives") > 0)
+    return sums.select(*group_cols, "positives", "negatives",
+                       F.when(both, F.col("_pairs") / F.col("positives") / F.col("negatives")).alias("roc_auc"),
+                       F.when(F.col("positives") > 0, F.col("_steps") / F.col("positives")).alias("average_precision"))
+
+
+def ranking_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well each model ranks positives above negatives, whatever the threshold, per run, split and fold."""
+    return ranking_measures(scored_holdout(spark, data_dir), [*RUN_MODEL_SPLIT, "fold"])
+
+
+def calibration_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean probability and observed share of positives of test rows in ten bands of probability."""
+    rows = read_table(spark, data_dir, "holdout_scores").filter(
+        (F.col("split") == "test") & F.col("prob").isNotNull() & ~F.isnan("prob"))
+    # Compared with tenths as doubles, as a product like 0.7 * 10 may round up into the next band.
+    band = sum((F.col("prob") >= F.lit(b / 10)).cast("int") for b in range(1, 10))
+    return rows.groupBy(*RUN_MODEL, band.alias("band")).agg(
+        F.count(F.lit(1)).alias("rows"), F.avg("prob").alias("mean_prob"),
+        F.avg((F.col("label") == 1).cast("int")).alias("observed_rate"))
+
+
 def tuned_test_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test metrics at 0.5 and at the threshold tuned on each run and model's validation rows."""
     scored = scored_holdout(spark, data_dir)
@@ -388,3 +425,8 @@ FROM holdout_scores"""
 MARGIN_TO_PROBABILITY_SQL = """
 SELECT run_id, model_name, split, response_id, margin, 1 / (1 + exp(-margin)) AS prob
 FROM holdout_scores WHERE margin IS NOT NULL"""
+
+CALIBRATION_REPORT_SQL = """
+SELECT run_id, model_name, CAST(least(floor(prob * 10), 9) AS INTEGER) AS band, count(*) AS "rows",
+       avg(prob) AS mean_prob, avg(CASE WHEN label = 1 THEN 1.0 ELSE 0.0 END) AS observed_rate
+FROM holdout_scores WHERE split = 'test' AND prob IS NOT NULL AND NOT isnan(prob) GROUP BY ALL"""

@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskline.functions.metrics import COUNT_COLS, confusion_counts, ratio_columns
-from riskline.functions.scores import logistic
+from riskline.functions.scores import logistic, zero_if_missing
+from riskline.operators.curation import latest_revision
 from riskline.operators.features import linear_margin
 from riskline.plans.survey import raw_responses, training_rows
 from riskline.schema import DECISION_COL, FEATURES, LABEL, PROB_COL
@@ -90,6 +91,29 @@ _EVAL_SCHEMA = ("bundle_id bigint, model_name string, weighted_f1 double, pos_f1
                 "recall_pos double, tp bigint, fp bigint, fn bigint, tn bigint, threshold double")
 
 
+def risk_factors(bundle: bundles.Bundle, most: int = 3) -> Column:
+    """The features that raise a row's margin most: (rank, feature_name, contribution), largest first.
+
+    Only contributions above 0 count; equal ones go by the bundle's feature order.
+    """
+    parts = F.array(*[
+        F.struct((-(F.lit(bundle.coefficients[f] or 0.0) * (zero_if_missing(F.col(f)) - F.lit(bundle.means[f]))
+                    / F.lit(bundle.scales[f]))).alias("cost"),
+                 F.lit(i).alias("position"), F.lit(f).alias("feature_name"))
+        for i, f in enumerate(bundle.features)])
+    best = F.slice(F.array_sort(F.filter(parts, lambda x: x["cost"] < 0)), 1, most)
+    return F.transform(best, lambda x, i: F.struct((i + 1).cast("int").alias("rank"), x["feature_name"].alias("feature_name"),
+                                                   (-x["cost"]).alias("contribution")))
+
+
+def top_risk_factors(spark: SparkSession, data_dir: str, bundle_id: int | None = None) -> DataFrame:
+    """Up to three answers that raise each respondent's predicted risk most under the newest full logistic bundle."""
+    bid = bundle_id if bundle_id is not None else bundles.latest_bundle_id(spark, data_dir, "logistic_regression", FEATURES)
+    bundle = bundles.load_bundle(spark, data_dir, bid)
+    latest = latest_revision(raw_responses(spark, data_dir), columns=FEATURES)
+    return latest.select("response_id", F.inline(risk_factors(bundle)))
+
+
 def load_model_bundle(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every bundle's feature statistics, feature count and threshold, defaults applied."""
     return bundles.loaded_bundles(spark, data_dir)

@@ -148,6 +148,17 @@ def default_bundle_id(spark: SparkSession, data_dir: str, model_names: tuple[str
     return ids[0]
 
 
+def latest_bundle_id(spark: SparkSession, data_dir: str, model_name: str, all_features: list[str] | None = None) -> int:
+    """The newest bundle of a family, optionally among those whose feature list names all given features."""
+    b = bundle_table(spark, data_dir).filter(F.col("model_name") == model_name)
+    if all_features:
+        b = b.filter(F.size(F.array_except(F.array(*[F.lit(f) for f in all_features]), F.col("features"))) == 0)
+    newest = b.orderBy(F.desc("created_at"), F.desc("bundle_id")).select("bundle_id").first()
+    if newest is None:
+        raise ValueError(f"no saved {model_name} bundle meets the requirements")
+    return newest[0]
+
+
 def bundle_cv_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cross-validation scores recorded in each bundle's summary, one row per bundle and model."""
     mb = read_table(spark, data_dir, "model_bundles", spread_rows=False)

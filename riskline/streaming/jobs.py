@@ -15,13 +15,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskline.functions.messages import json_doubles, value_text
-from riskline.operators import models
+from riskline.operators import models, trees
 from riskline.plans import messages
 from riskline.schema import DECISION_COL, FEATURES, LABEL, MESSAGE_KEY, PROB_COL
 from riskline.session import work_dir
-from riskline.sources import storage
+from riskline.sources import bundles, storage
 from riskline.sources.messages import decoded, landed_topic_stream
 from riskline.sources.saved_bundles import load_saved_bundle
+from riskline.sources.tables import read_table
 from riskline.streaming.runner import (file_sink, latest_by_key, latest_complete, result_log_sink,
                                        run_available)
 
@@ -33,11 +34,16 @@ def _folders(spark: SparkSession, base: str | None, name: str) -> tuple[str, str
     return os.path.join(root, "out"), os.path.join(root, "checkpoint")
 
 
+def _start_dir(checkpoint: str) -> str:
+    """Where a query keeps the position it first started from, beside its checkpoint."""
+    return f"{checkpoint}-start"
+
+
 def read_message_source(spark: SparkSession, data_dir: str, starting: str = "earliest",
                         base: str | None = None) -> DataFrame:
     """The input topic read as a stream, each value decoded as UTF-8, landed with a checkpoint."""
     out, ck = _folders(spark, base, "message-source")
-    src = decoded(landed_topic_stream(spark, data_dir, "health_messages", starting=starting))
+    src = decoded(landed_topic_stream(spark, data_dir, "health_messages", starting, _start_dir(ck)))
     run_available(file_sink(src, out, ck))
     return spark.read.parquet(out).select("kafka_partition", "kafka_offset", "kafka_timestamp", "value")
 
@@ -189,6 +195,37 @@ def score_message_stream(spark: SparkSession, data_dir: str, bundle_id: int | No
     return _parse_scored(spark.read.parquet(out))
 
 
+def score_message_stream_trained(spark: SparkSession, data_dir: str, family: str = "random_forest",
+                                 base: str | None = None, bundle_path: str | None = None) -> DataFrame:
+    """Score every input message as a stream with the newest saved tree bundle of a family.
+
+    With ``bundle_path`` the model is a folder saved by a training job instead.
+    """
+    if bundle_path is not None:
+        return score_message_stream(spark, data_dir, base=base, bundle_path=bundle_path)
+    bundle = bundles.load_bundle(spark, data_dir, bundles.latest_bundle_id(spark, data_dir, family))
+    ensemble = trees.load_trees(read_table(spark, data_dir, "bundle_trees", spread_rows=False), bundle.bundle_id)
+    imputed = messages.impute(messages.decode_features(landed_topic_stream(spark, data_dir, "health_messages")))
+    scored = trees.score_with_trees(imputed, bundle, ensemble, MESSAGE_KEY + FEATURES, PROB_COL, DECISION_COL)
+    out, ck = _folders(spark, base, "tree-scorer")
+    start_scorer(scored, out, ck)
+    return _parse_scored(spark.read.parquet(out))
+
+
+def score_from_latest(spark: SparkSession, data_dir: str, since: str | None = "2026-03-06T00:00:00Z",
+                      bundle_id: int | None = None, base: str | None = None, restarts: int = 1) -> DataFrame:
+    """Score only messages that arrive after the scorer's first start, and resume after stops.
+
+    ``since`` says when that start was; without it, it is now, and all that the topic
+    holds by then is passed over. Later calls with the same ``base`` go on from there.
+    """
+    out, ck = _folders(spark, base, "latest-scorer")
+    for _ in range(1 + restarts):
+        src = landed_topic_stream(spark, data_dir, "health_messages", "latest", _start_dir(ck), since)
+        start_scorer(messages.score_topic(src, messages.scoring_bundle(spark, data_dir, bundle_id)), out, ck)
+    return _parse_scored(spark.read.parquet(out)).select(*MESSAGE_KEY, PROB_COL, DECISION_COL)
+
+
 def score_stream_restart(spark: SparkSession, data_dir: str, bundle_id: int | None = None,
                          base: str | None = None, restarts: int = 1) -> DataFrame:
     """The scorer with a data sink and a preview on separate checkpoints, stopped and restarted."""
@@ -214,7 +251,7 @@ def monitor_prediction_stream(spark: SparkSession, data_dir: str, starting: str
                               base: str | None = None, restarts: int = 1) -> DataFrame:
     """The prediction topic as readable lines, one per message, resuming from its checkpoint."""
     out, ck = _folders(spark, base, "prediction-monitor")
-    src = landed_topic_stream(spark, data_dir, "prediction_messages", starting=starting)
+    src = landed_topic_stream(spark, data_dir, "prediction_messages", starting, _start_dir(ck))
     lines = messages.monitor_lines(src)
     for _ in range(1 + restarts):
         run_available(file_sink(lines, out, ck))

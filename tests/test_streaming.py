@@ -151,8 +151,3 @@ def test_folder_topic_gives_the_same_rows(spark, odd_dir, tmp_path):
         pq.write_table(table.slice(part * third, third), folder / f"part-{part}.parquet")
     cols = ["kafka_partition", "kafka_offset", "value"]
     assert _bag(jobs.read_message_source(spark, str(tmp_path), base=_base()), cols) == _bag(jobs.read_message_source(spark, odd_dir, base=_base()), cols)
-
-
-def test_folder_topics_refuse_the_latest_position(spark, odd_dir):
-    with pytest.raises(ValueError, match="latest"):
-        jobs.read_message_source(spark, odd_dir, base=_base(), starting="latest")
