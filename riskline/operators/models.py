@@ -31,6 +31,8 @@ TREE_SCHEDULE = {"cacheNodeIds": True, "checkpointInterval": 10}
 #: Histogram memory of a tree-growing pass, in MB. It decides which nodes grow together
 #: and so which features they draw; it is fixed, so that a model depends on data and seed alone.
 NODE_BUDGET_MB = 512
+#: Rows in each part of the layout that forests are grown on.
+LAYOUT_ROWS = 250_000
 #: Fits that run at once in cross-validation.
 FITS_AT_ONCE = 3
 
@@ -105,9 +107,21 @@ def estimator(spec: ModelSpec, n_rows_weight: float | None, label: str):
     raise ValueError(f"unknown model family {spec.family}")
 
 
-def fit(spec: ModelSpec, train: DataFrame, label: str):
-    """Fit a new model object on assembled rows (weights attached when the spec asks for them)."""
+def fixed_layout(rows: DataFrame, key: str) -> DataFrame:
+    """Deal rows into parts by key and sort them there, so that the layout depends on the rows alone."""
+    parts = max(8, math.ceil(rows.count() / LAYOUT_ROWS))
+    return rows.repartition(parts, key).sortWithinPartitions(key)
+
+
+def fit(spec: ModelSpec, train: DataFrame, label: str, key: str = "response_id"):
+    """Fit a new model object on assembled rows (weights attached when the spec asks for them).
+
+    Forests draw rows by their place in a partition. They get a fixed layout, and weights
+    whose sums are exact in any order, so the same rows and seed give the same trees.
+    """
     data = with_balanced_weight(train, label, WEIGHT) if spec.balanced else train
+    if spec.family == "forest":
+        data = fixed_layout(data.withColumn(WEIGHT, F.round(F.col(WEIGHT) * (1 << 20)) / (1 << 20)) if spec.balanced else data, key)
     total_weight = float(data.count()) if spec.family == "logistic" else None
     est = estimator(spec, total_weight, label)
     if spec.family in ("forest", "boosting") and "maxMemoryInMB" not in spec.params:
