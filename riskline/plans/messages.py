@@ -98,12 +98,14 @@ def parse_outcome(topic: DataFrame) -> DataFrame:
     """Per message: 'null_value', 'not_object', 'complete' (21 finite numbers) or 'partial', and a 0/1 label flag."""
     text = value_text(F.col("message_value"))
     parsed = json_doubles(text, FEATURES + [LABEL])
+    # The JSON reader takes bad bytes in a string, and stops at the object's end whatever follows.
+    whole = F.is_valid_utf8(text) & text.rlike(r"\}[ \t\r\n]*\z") & is_json_object(text)
     complete = F.forall(F.array(*[parsed.getField(c) for c in FEATURES]), lambda x: is_finite(x))
     outcome = (F.when(F.col("message_value").isNull(), F.lit("null_value"))
-               .when(~is_json_object(text), F.lit("not_object"))
+               .when(~whole, F.lit("not_object"))
                .when(complete, F.lit("complete"))
                .otherwise(F.lit("partial")))
-    has_label = F.coalesce(parsed.getField(LABEL).isin(0.0, 1.0), F.lit(False))
+    has_label = F.coalesce(whole & parsed.getField(LABEL).isin(0.0, 1.0), F.lit(False))
     return topic.select(outcome.alias("outcome"), has_label.alias("has_label"))
 
 

@@ -56,13 +56,29 @@ def feature_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
                      F.col("scale").alias("raw_scale"), "coefficient")
 
 
+def check_bundles(heads: DataFrame, stats: DataFrame) -> None:
+    """Raise an error if a bundle lacks its feature list, scaler or linear model; warn where 0.5 stands in for a threshold."""
+    held = stats.groupBy("bundle_id").agg(F.count("coefficient").alias("coefficients"))
+    state = heads.join(held, "bundle_id", "left").select(
+        "bundle_id", F.when(F.size("features") == 0, "feature list")
+        .when(F.col("coefficients").isNull(), "scaler")
+        .when(F.col("model_name").isin(*LINEAR_MODELS) & (F.col("coefficients") == 0), "model").alias("missing"),
+        F.col("_info_threshold").isNull().alias("no_threshold"))
+    # One row per saved bundle at most, and only those with a finding.
+    found = state.filter("missing is not null or no_threshold").orderBy("bundle_id").collect()
+    for r in found:
+        if r["missing"]:
+            raise ValueError(f"bundle {r['bundle_id']} has no {r['missing']}")
+    for r in found:
+        log.warning("bundle %s: no readable threshold in its summary, using %s", r["bundle_id"], DEFAULT_THRESHOLD)
+
+
 def loaded_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every bundle's statistics with its feature count and threshold, defaults applied."""
-    b = bundle_table(spark, data_dir).select(
-        "bundle_id", F.size("features").cast("int").alias("n_features"), "threshold")
-    stats = feature_statistics(spark, data_dir)
-    # model_bundles holds one row per saved bundle: a small dimension table.
-    return stats.join(F.broadcast(b), on="bundle_id", how="inner").select(
+    """Every bundle's statistics with its feature count and threshold, defaults applied; incomplete bundles are an error."""
+    heads, stats = bundle_table(spark, data_dir), feature_statistics(spark, data_dir)
+    check_bundles(heads, stats)
+    counted = heads.select("bundle_id", F.size("features").cast("int").alias("n_features"), "threshold")
+    return stats.join(counted, on="bundle_id", how="inner").select(
         "bundle_id", "position", "feature_name", "mean", "scale", "coefficient", "n_features", "threshold")
 
 

@@ -146,3 +146,9 @@ def test_decisions_that_are_no_numbers(spark, text, kind, line):
     row = messages.monitor_lines(spark.createDataFrame([(1, text)], "id int, message_value string"), ["id"]).first()
     assert row["kind"] == kind
     assert row["line"] == line if line else row["line"].startswith("prediction=1 (")
+
+
+def test_bad_bytes_and_trailing_text_are_no_objects(spark):
+    values = [b'{"a": 1}', b'{"a": "\xff"}', b'{"a": 1} more', b'{"a": 1} \n', b'{"Diabetes_binary": 1} x']
+    got = messages.parse_outcome(spark.createDataFrame([(bytearray(v),) for v in values], "message_value binary")).collect()
+    assert [tuple(r) for r in got] == [("partial", False), ("not_object", False), ("not_object", False), ("partial", False), ("not_object", False)]

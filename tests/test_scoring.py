@@ -55,3 +55,26 @@ def test_threshold_defaults(spark, sf_dir):
     # A string threshold is read as its number; a missing or null summary gives 0.5.
     assert t[5300010778] == pytest.approx(0.5429)
     assert t[5300008578] == 0.5 and t[5300003705] == 0.5
+
+
+def test_incomplete_bundles_are_an_error(spark):
+    heads = "bundle_id int, model_name string, features array<string>, _info_threshold double"
+    stats = spark.createDataFrame([(1, 0.5), (2, None), (3, 0.5)], "bundle_id int, coefficient double")
+    bundles.check_bundles(spark.createDataFrame([(1, "linear_svc", ["a"], None), (2, "gbt", ["a"], 0.4)], heads), stats)
+    for row, missing in (((3, "gbt", [], 0.5), "feature list"), ((4, "gbt", ["a"], 0.5), "scaler"), ((2, "linear_svc", ["a"], 0.5), "model")):
+        with pytest.raises(ValueError, match=missing):
+            bundles.check_bundles(spark.createDataFrame([row], heads), stats)
+
+
+def test_scaling_by_zero_scales_and_vectors_in_bundle_order(spark, sf_dir):
+    rows = {r["response_id"]: r for r in survey.training_rows(spark, sf_dir).collect()}
+    for job, zeroing in ((survey.apply_scaler, False), (survey.apply_scaler_zeroing, True)):
+        out = job(spark, sf_dir)
+        b = bundles.load_bundle(spark, sf_dir, bundles.default_bundle_id(spark, sf_dir, all_features=FEATURES))
+        for r in out.limit(200).collect():
+            for f in set(b.features) & set(out.columns):
+                zero = zeroing and b.raw_scales[f] == 0
+                assert r[f] == pytest.approx(0.0 if zero else (rows[r["response_id"]][f] - b.means[f]) / b.scales[f])
+    b = bundles.load_bundle(spark, sf_dir, bundles.default_bundle_id(spark, sf_dir))
+    for r in survey.assemble_feature_vectors(spark, sf_dir).limit(200).collect():
+        assert r["features"] == [rows[r["response_id"]][f] for f in b.features]

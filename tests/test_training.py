@@ -94,3 +94,19 @@ def test_saved_bundle_scores_stream_like_batch(spark, small_dir, tmp_path):
     assert Counter(tuple(r) for r in got.select(*cols).collect()) == \
         Counter(tuple(r) for r in batch.select(*cols).collect())
     assert got.count() == read_topic(spark, small_dir, "health_messages").count()
+
+
+def test_offline_model_scores_every_online_record(spark, small_dir, tmp_path):
+    from riskline.plans import demo, exports
+    got = demo.train_offline_score_online(spark, small_dir, str(tmp_path), models.light_specs(len(FEATURES))[1]).toPandas()
+    loaded = exports.load_labeled_survey(spark, small_dir).toPandas()
+    assert len(got) == -(-len(loaded) // 5) and not got.duplicated(["file_name", "line_no"]).any()
+    both = got.merge(loaded, on=["file_name", "line_no"])
+    assert len(both) == len(got) and (both["label"] == both[LABEL]).all()
+    assert both["prob_diabetes"].between(0, 1).all()
+    assert both.groupby(FEATURES)["prob_diabetes"].nunique().max() == 1
+    decided = both.groupby("predicted_diabetes")["prob_diabetes"]
+    if both["predicted_diabetes"].nunique() == 2:
+        assert decided.min()[1.0] > decided.max()[0.0]
+    offline = spark.read.option("header", "true").csv(str(tmp_path / "csv" / "offline"))
+    assert offline.count() + len(got) == len(loaded) and offline.columns == [LABEL, *FEATURES]
