@@ -23,8 +23,11 @@ from pyspark.sql import types as T
 
 from riskline.llm.common import by_size, byte_values, read, tokenizer_file
 
-#: Distinct fragments remembered by a worker before it starts afresh.
-REMEMBERED = 700_000
+#: Bytes of fragments that a worker remembers before it sets them aside; what it then
+#: doesn't meet again until the next time is forgotten, so twice as much is held at most.
+REMEMBERED = 32 << 20
+#: Bytes that remembering a fragment takes besides its text and ids.
+ENTRY_BYTES = 200
 
 SPACE = np.zeros(256, bool)
 SPACE[list(b" \t\n\r\x0b\x0c")] = True
@@ -66,6 +69,8 @@ class Codec:
         self.cuts = ~joined & ((~SPACE[:, None] & SPACE[None, :]) | (LETTER[:, None] & LETTER[None, :]))
         self.lengths = np.array([len(x) for x in self.pieces])
         self.known: dict[bytes, bytes] = dict(self.special)
+        self.aside: dict[bytes, bytes] = {}
+        self.held = 0
 
     def _boundaries(self, data: bytes, ends: np.ndarray) -> np.ndarray:
         """End offsets of the fragments of texts that lie end to end in ``data``, each text ending at one of ``ends``."""
@@ -108,9 +113,12 @@ class Codec:
         offsets = np.concatenate([[0], stops]).astype(np.int32)
         coded = pa.Array.from_buffers(pa.binary(), len(stops), [None, pa.py_buffer(offsets), pa.py_buffer(data)]).dictionary_encode()
         distinct, which = coded.dictionary.to_pylist(), coded.indices.to_numpy()
-        if len(self.known) > REMEMBERED:
-            self.known = dict(self.special)
-        self._learn([x for x in distinct if x not in self.known])
+        if self.held > REMEMBERED:
+            self.aside, self.known, self.held = self.known, dict(self.special), 0
+        missing = [x for x in distinct if x not in self.known]
+        self.held += sum(map(len, missing)) * 2 + len(missing) * ENTRY_BYTES
+        self.known.update((x, self.aside[x]) for x in missing if x in self.aside)
+        self._learn([x for x in missing if x not in self.known])
         found = [self.known[x] for x in distinct]
         sizes = np.array([len(x) for x in found]) // 4
         counts = sizes[which]
