@@ -83,6 +83,47 @@ def test_one_occurrence_of_each_line_stays(spark):
     assert line_dedup.drop_repeated_lines(docs.limit(0)).count() == 0
 
 
+def edits(left, others):
+    """Edit distance of a text to each of the others, by the plain table."""
+    codes = np.zeros((len(others), max(map(len, others))), int)
+    for i, text in enumerate(others):
+        codes[i, :len(text)] = [ord(c) for c in text]
+    steps = np.arange(codes.shape[1] + 1)
+    row = np.tile(steps, (len(others), 1))
+    for i, c in enumerate(left, 1):
+        best = np.minimum(row[:, 1:] + 1, row[:, :-1] + (codes != ord(c)))
+        row = np.minimum.accumulate(np.insert(best, 0, i, axis=1) - steps, axis=1) + steps
+    return row[np.arange(len(others)), [len(x) for x in others]]
+
+
+def like(left, others):
+    return edits(left, others) <= 0.1 * np.array([max(len(left), len(x)) for x in others])
+
+
+def test_like_lines_are_found_as_by_comparing_all(spark):
+    """Lines edited in different places: most are like their original, few like each other."""
+    lines = [text for base in range(4) for text in (" ".join(prose(base, 40)), *(edited(prose(base, 40), 1 + i % 3, i) for i in range(40)))]
+    lines += [" ".join(prose(100 + i, 40)) for i in range(40)]
+    docs = spark.createDataFrame([(i, x) for i, x in enumerate(lines)], "key long, text string").selectExpr("key", "0L as copy", "text")
+    hashed = line_dedup.hashed_lines(docs).cache()
+    distinct = hashed.selectExpr("id", "size", "anchors", "blocks", "struct(key, copy, at) as first")
+    roots = {r["node"]: r["root"] for r in line_dedup.line_groups(hashed, distinct).collect()}
+    root = {r["key"]: roots.get(r["id"], r["id"]) for r in hashed.select("key", "id").collect()}
+    alike = [(i, j) for i in range(1, len(lines)) for j in np.flatnonzero(like(lines[i], lines[:i]))]
+    assert len(alike) > 100
+    assert sum(root[i] == root[j] for i, j in alike) >= 0.9 * len(alike)
+    assert len({root[i] for i in range(164, 204)} - {root[i] for i in range(164)}) == 40
+
+
+def test_edited_copies_of_a_line_go(spark):
+    base = prose(7, 40)
+    rows = [(0, " ".join(base)), *((i, edited(base, 3, i)) for i in range(1, 201)), (300, "- - - - - -\n* * * * * *\n- - - - - -")]
+    found = {r["key"]: r["removed_lines"] for r in line_dedup.drop_repeated_lines(spark.createDataFrame(rows, "key long, text string"), "key").collect()}
+    near = 1 + np.flatnonzero(like(rows[0][1], [text for _, text in rows[1:201]]))
+    assert found[0] == found[300] == 0
+    assert sum(found[i] for i in near) >= 0.9 * len(near) > 90
+
+
 def test_main_text_of_marked_and_unmarked_pages(spark):
     marked = ('<head><title>t</title></head><nav>Home</nav><div class="cookie-notice">We use cookies</div><article><header><h1>A &amp;  B</h1></header><p>one<br>two<p>three <b>four</b>'
               '<aside>see also</aside><script>var x="</p>"</script></article><section id="comments"><p>nice</p></section><footer>&copy; x</footer>')
