@@ -10,9 +10,10 @@ from __future__ import annotations
 import argparse
 import sys
 
-from riskline.plans import demo, exports, holdout, messages, scoring, survey, training
+from riskline.plans import backtest, demo, drift, exports, holdout, integrity, messages, promotion, review, scoring, survey, training
 from riskline.session import build_session
 from riskline.streaming import jobs as streams
+from riskline.streaming import repair
 
 JOBS = {
     fn.__name__: fn for fn in [
@@ -41,6 +42,11 @@ JOBS = {
         training.train_logistic, training.train_random_forest, training.train_gbt,
         training.cross_validate_models, training.tune_threshold_and_refit, training.train_select_save_bundle,
         training.save_model_bundle,
+        holdout.ranking_quality, holdout.calibration_report, review.calibrate_probabilities, review.compare_models_paired,
+        review.weak_groups, integrity.copied_interviews, drift.feature_drift_report, scoring.top_risk_factors,
+        backtest.backtest_by_month, promotion.retrain_and_promote, exports.survey_load_report,
+        streams.score_message_stream_trained, streams.score_from_latest, repair.repair_message_stream,
+        demo.train_offline_score_online,
     ]
 }
 
