@@ -106,7 +106,7 @@ def test_like_lines_are_found_as_by_comparing_all(spark):
     lines += [" ".join(prose(100 + i, 40)) for i in range(40)]
     docs = spark.createDataFrame([(i, x) for i, x in enumerate(lines)], "key long, text string").selectExpr("key", "0L as copy", "text")
     hashed = line_dedup.hashed_lines(docs).cache()
-    distinct = hashed.selectExpr("id", "size", "anchors", "blocks", "struct(key, copy, at) as first")
+    distinct = hashed.selectExpr("id", "size", "anchors", "blocks", "marks", "struct(key, copy, at) as first")
     roots = {r["node"]: r["root"] for r in line_dedup.line_groups(hashed, distinct).collect()}
     root = {r["key"]: roots.get(r["id"], r["id"]) for r in hashed.select("key", "id").collect()}
     alike = [(i, j) for i in range(1, len(lines)) for j in np.flatnonzero(like(lines[i], lines[:i]))]
