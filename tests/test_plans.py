@@ -1,5 +1,7 @@
 """Physical-plan checks: scoring stays in the JVM, evaluations never gather data into one partition."""
 
+import re
+
 import pytest
 
 from riskline.plans import holdout, messages, scoring
@@ -38,3 +40,10 @@ def test_scan_reads_only_needed_columns(spark, sf_dir):
 def test_split_filter_reaches_the_scan(spark, sf_dir):
     plan = _plan(holdout.evaluate_by_site(spark, sf_dir))
     assert "EqualTo(split,test)" in plan
+
+
+@pytest.mark.parametrize("job", [holdout.best_threshold])
+def test_window_sums_run_from_the_start(spark, sf_dir, job):
+    # A sum from a row to the partition's end is computed anew for each row, which takes quadratic time.
+    frames = re.findall(r"specifiedwindowframe\(RowFrame, (\S+),", _plan(job(spark, sf_dir)))
+    assert frames and set(frames) == {"unboundedpreceding$()"}
