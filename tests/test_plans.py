@@ -42,7 +42,7 @@ def test_split_filter_reaches_the_scan(spark, sf_dir):
     assert "EqualTo(split,test)" in plan
 
 
-@pytest.mark.parametrize("job", [holdout.best_threshold, holdout.tuned_test_evaluation])
+@pytest.mark.parametrize("job", [holdout.threshold_candidates, holdout.threshold_sweep_curve, holdout.best_threshold, holdout.tuned_test_evaluation])
 def test_window_sums_run_from_the_start(spark, sf_dir, job):
     # A sum from a row to the partition's end is computed anew for each row, which takes quadratic time.
     frames = re.findall(r"specifiedwindowframe\(RowFrame, (\S+),", _plan(job(spark, sf_dir)))
