@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from riskline.plans import holdout, messages, scoring
+from riskline.plans import holdout, integrity, messages, scoring
 
 
 def _plan(df) -> str:
@@ -47,3 +47,9 @@ def test_window_sums_run_from_the_start(spark, sf_dir, job):
     # A sum from a row to the partition's end is computed anew for each row, which takes quadratic time.
     frames = re.findall(r"specifiedwindowframe\(RowFrame, (\S+),", _plan(job(spark, sf_dir)))
     assert frames and set(frames) == {"unboundedpreceding$()"}
+
+
+def test_answers_are_not_dealt_out_by_place(spark, small_dir):
+    # Each set of answers is looked up once for each of 21 places; sending it as often takes most of the disk.
+    plan = _plan(integrity.copied_interviews(spark, small_dir))
+    assert "place#" in plan and not re.search(r"hashpartitioning\([^)]*place#", plan)
