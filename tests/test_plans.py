@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from riskline.operators import curation
 from riskline.plans import holdout, integrity, messages, scoring
 
 
@@ -53,3 +54,11 @@ def test_answers_are_not_dealt_out_by_place(spark, small_dir):
     # Each set of answers is looked up once for each of 21 places; sending it as often takes most of the disk.
     plan = _plan(integrity.copied_interviews(spark, small_dir))
     assert "place#" in plan and not re.search(r"hashpartitioning\([^)]*place#", plan)
+
+
+def test_revisions_are_found_in_parts_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(curation, "PART_ROWS", 10)
+    loads = spark.range(300).selectExpr("id % 100 as response_id", "id as loaded_at", "id * 2 as answer")
+    latest = curation.latest_revision(loads)
+    assert re.findall(r"hashpartitioning\(response_id#\d+L?, (\d+)\)", _plan(latest)) == ["30"]
+    assert {tuple(r) for r in latest.collect()} == {(i, 200 + i, 400 + 2 * i) for i in range(100)}
