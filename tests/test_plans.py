@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from riskline.operators import curation
+from riskline.operators import curation, thresholds
 from riskline.plans import holdout, integrity, messages, scoring
 
 
@@ -43,16 +43,18 @@ def test_split_filter_reaches_the_scan(spark, sf_dir):
     assert "EqualTo(split,test)" in plan
 
 
-@pytest.mark.parametrize("job", [holdout.threshold_candidates, holdout.threshold_sweep_curve, holdout.best_threshold, holdout.tuned_test_evaluation])
-def test_window_sums_run_from_the_start(spark, sf_dir, job):
+@pytest.mark.parametrize("job", [thresholds.candidate_sweep, thresholds.sweep_curve, thresholds.best_thresholds])
+def test_window_sums_run_from_the_start(spark, job):
     # A sum from a row to the partition's end is computed anew for each row, which takes quadratic time.
-    frames = re.findall(r"specifiedwindowframe\(RowFrame, (\S+),", _plan(job(spark, sf_dir)))
+    scored = spark.range(900).selectExpr("id % 2 as g", "id / 900 as score", "id % 3 % 2 as label")
+    frames = re.findall(r"specifiedwindowframe\(RowFrame, (\S+),", _plan(job(scored, ["g"])))
     assert frames and set(frames) == {"unboundedpreceding$()"}
 
 
-def test_answers_are_not_dealt_out_by_place(spark, small_dir):
-    # Each set of answers is looked up once for each of 21 places; sending it as often takes most of the disk.
-    plan = _plan(integrity.copied_interviews(spark, small_dir))
+def test_answers_are_not_dealt_out_by_place(spark):
+    # Each set of answers is looked up once for each place; sending it as often takes most of the disk.
+    rows = spark.range(20).selectExpr("id as response_id", "id % 2 as site_id", "id % 3 as a", "id % 4 as b", "id % 5 as c")
+    plan = _plan(integrity.agreeing_rows(rows, ["a", "b", "c"]))
     assert "place#" in plan and not re.search(r"hashpartitioning\([^)]*place#", plan)
 
 
