@@ -5,21 +5,25 @@ them: text in an article is kept whole, text in menus, footers, forms or adverts
 goes. The words of all other text are laid end to end for the pages of a host and
 their suffixes sorted; runs that occur on several distinct pages are the site's
 template. A block mostly covered by such runs is removed, and unique ones stay.
+The pages of a large host are sorted in parts, and runs on pages of different
+parts are found by an aggregation over the host.
 """
 
 from __future__ import annotations
 
 import re
+from collections.abc import Iterable, Iterator
 from html.parser import HTMLParser
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskline.llm.common import read, saved
+from riskline.llm.common import by_size, mixed, read, text_values, written
 
-#: Pages of a host whose suffixes are sorted together; a template shows on several pages of each part.
+#: Pages of a host whose suffixes are sorted together, about.
 PAGES = 500
 #: Words of the shortest repeated run, a power of two; and the share of a block that such runs must cover.
 RUN = 4
@@ -125,12 +129,36 @@ def repeated_words(streams: list[list[str]], run: int = RUN) -> list[np.ndarray]
     return [own[tuple(words)] for words in streams]
 
 
-def main_texts(pages: list[list[tuple[str, str]]]) -> list[str]:
-    """The main text of each page of one host, given its blocks."""
-    loose = [[(text, kind) for text, kind in page if kind in ("open", "aside")] for page in pages]
-    marks = repeated_words([[w for text, _ in page for w in text.split()] for page in loose])
+def run_hashes(words: list[str], run: int = RUN) -> np.ndarray:
+    """A 64-bit hash of the run of ``run`` words from each word on, as far as there are so many."""
+    codes, size = pd.util.hash_array(np.array(words, object)), max(len(words) - run + 1, 0)
+    hashes = np.zeros(size, np.uint64)
+    for ahead in range(run):
+        hashes = mixed(hashes) + codes[ahead:ahead + size]
+    return hashes.view(np.int64)
+
+
+def loose_words(page: list[tuple[str, str]]) -> list[str]:
+    """The words of a page's blocks that no element settles."""
+    return [w for text, kind in page if kind in ("open", "aside") for w in text.split()]
+
+
+def is_open(page: list[tuple[str, str]]) -> bool:
+    """Whether repeated runs decide on any of the page's blocks."""
+    return any(kind == "open" for _, kind in page)
+
+
+def main_texts(pages: list[list[tuple[str, str]]], known: np.ndarray | None = None) -> list[str]:
+    """The main text of each page of one host, given its blocks and the hashes of runs known to be repeated elsewhere."""
+    streams = [loose_words(page) for page in pages]
+    marks = repeated_words(streams)
     result = []
-    for page, covered in zip(pages, marks, strict=True):
+    for page, words, covered in zip(pages, streams, marks, strict=True):
+        if known is not None and is_open(page):
+            covered = covered.copy()
+            shared = np.flatnonzero(np.isin(run_hashes(words), known))
+            for ahead in range(RUN):
+                covered[shared + ahead] = True
         kept, at = [], 0
         for text, kind in page:
             if kind in ("open", "aside"):
@@ -145,6 +173,36 @@ def main_texts(pages: list[list[tuple[str, str]]]) -> list[str]:
     return result
 
 
+def _large_hosts(rows: DataFrame) -> DataFrame:
+    """Hosts of more than one part: host, parts, and whether repeated runs decide on any of its pages (open)."""
+
+    def look(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in by_size(batches, "html"):
+            found = [is_open(page_blocks(x)) for x in text_values(batch.column("html"))]
+            yield pa.RecordBatch.from_arrays([batch.column("host"), pa.array(found, pa.bool_())], ["host", "open"])
+
+    looked = rows.select("host", "html").mapInArrow(look, "host string, open boolean")
+    return written(looked.groupBy("host").agg(F.ceil(F.count("*") / PAGES).alias("parts"), F.max("open").alias("open")).where("parts > 1"), "large-hosts")
+
+
+def _runs_across_parts(dealt: DataFrame) -> DataFrame:
+    """Runs on distinct pages in different parts of a host: host, part and the hashes of those found in it."""
+
+    def find(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in by_size(batches, "html"):
+            pages = [loose_words(page_blocks(x)) for x in text_values(batch.column("html"))]
+            runs = [np.unique(run_hashes(words)) for words in pages]
+            sizes = [len(x) for x in runs]
+            rows = pa.array(np.repeat(np.arange(len(pages)), sizes))
+            copies = pd.util.hash_array(np.array([" ".join(words) for words in pages], object)).view(np.int64)
+            yield pa.RecordBatch.from_arrays([batch.column("host").take(rows), batch.column("part").take(rows), pa.array(np.repeat(copies, sizes)),
+                                              pa.array(np.concatenate(runs))], ["host", "part", "copy", "run"])
+
+    found = dealt.where("open").select("host", "part", "html").mapInArrow(find, "host string, part long, copy long, run long")
+    parts = found.groupBy("host", "run").agg(F.min("copy").alias("low"), F.max("copy").alias("high"), F.collect_set("part").alias("parts"))
+    return parts.where("low != high and size(parts) > 1").select("host", F.explode("parts").alias("part"), "run").groupBy("host", "part").agg(F.collect_list("run").alias("runs"))
+
+
 def extract_main_text(pages: DataFrame, key: str = "page_id", url: str = "url", html: str = "html") -> DataFrame:
     """The main text of every page: the key, url and text, its blocks joined by line feeds.
 
@@ -153,14 +211,16 @@ def extract_main_text(pages: DataFrame, key: str = "page_id", url: str = "url",
     """
     rows = pages.select(F.col(key).alias("key"), F.col(url).alias("url"), F.col(html).alias("html"),
                         F.lower(F.coalesce(F.regexp_extract(url, r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1), F.lit(""))).alias("host"))
-    parts = saved(rows.groupBy("host").agg(F.ceil(F.count("*") / PAGES).alias("parts")))
-    dealt = rows.join(parts, "host").withColumn("part", F.pmod(F.xxhash64("key", "url"), "parts"))
+    part = F.coalesce(F.pmod(F.xxhash64("key", "url"), "parts"), F.lit(0)).alias("part")
+    dealt = rows.join(_large_hosts(rows), "host", "left").select("key", "url", "html", "host", part, "open")
 
-    def run(group: pd.DataFrame) -> pd.DataFrame:
-        return pd.DataFrame({"key": group["key"], "url": group["url"], "text": main_texts([page_blocks(x) for x in group["html"]])})
+    def run(group: pd.DataFrame, shared: pd.DataFrame) -> pd.DataFrame:
+        known = np.concatenate(shared["runs"].tolist()) if len(shared) else None
+        return pd.DataFrame({"key": group["key"], "url": group["url"], "text": main_texts([page_blocks(x) for x in group["html"]], known)})
 
     kind = pages.schema[key].dataType.simpleString()
-    return dealt.groupBy("host", "part").applyInPandas(run, f"key {kind}, url string, text string").select(F.col("key").alias(key), F.col("url").alias(url), "text")
+    return dealt.drop("open").groupBy("host", "part").cogroup(_runs_across_parts(dealt).groupBy("host", "part")).applyInPandas(
+        run, f"key {kind}, url string, text string").select(F.col("key").alias(key), F.col("url").alias(url), "text")
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:

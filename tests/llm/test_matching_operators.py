@@ -145,6 +145,16 @@ def nearest(known, query, score):
     return sorted(((-score(known[query], v), k) for k, v in known.items() if k != query))[:5]
 
 
+def test_notices_on_few_pages_of_a_large_host_go(spark, monkeypatch):
+    # Pages and notice are made up for the test. Each part of the host holds about four pages.
+    monkeypatch.setattr(page_text, "PAGES", 4)
+    notice = "<div>Our offices stay closed on the first Monday in May</div>"
+    own = [" ".join(f"w{i}x{j}" for j in range(9)) for i in range(40)]
+    rows = [(i, f"http://large.example/{i}", f"<body><div>{text}</div>{notice if i % 13 == 0 else ''}</body>") for i, text in enumerate(own)]
+    found = page_text.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string"))
+    assert {r["page_id"]: r["text"] for r in found.collect()} == dict(enumerate(own))
+
+
 def test_exact_search_equals_brute_force(spark):
     df, known = vectors(spark)
     found = exact_search.search_products(df.where("vec_id % 50 = 0"), df).collect()
