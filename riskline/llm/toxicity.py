@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from riskline.llm.common import by_size, byte_values, fold, mixed, read, word_hashes
+from riskline.llm.common import CHUNK_BYTES, by_size, byte_values, fold, mixed, read, word_hashes
 
 SLOT_BITS = 20
 #: Labelled documents that a model is fitted on at most, about; chosen by a hash of their key.
@@ -102,7 +102,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, fit_rows: int = FIT_ROWS) -
         F.first("text").alias("text"), F.first("toxic").alias("toxic"))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in by_size(batches, "text"):
+        for batch in by_size(batches, "text", CHUNK_BYTES // 4):
             slots = distinct_features(byte_values(batch.column("text")))
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("toxic"), pa.array([x.tobytes() for x in slots], pa.binary())],
                                              ["doc_id", "toxic", "slots"])
@@ -116,7 +116,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, fit_rows: int = FIT_ROWS) -
 
 def _scorer(model: ToxicityModel, text: str, out: str) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in by_size(batches, text):
+        for batch in by_size(batches, text, CHUNK_BYTES // 4):
             scores = pa.array(model.score(byte_values(batch.column(text))), pa.float64())
             yield pa.RecordBatch.from_arrays([*batch.columns, scores], [*batch.schema.names, out])
 
