@@ -9,6 +9,7 @@ and only these sums, of a fixed size for each model, reach the driver.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -18,10 +19,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskline.functions.scores import logistic
+from riskline.session import checkpoint_root
 
 ROUNDS = 100
 #: A model is done when no coefficient moves by more than this.
 STILL = 1e-8
+#: Rows in each part of the written blocks, about; a task may hold a whole part.
+PART_ROWS = 250_000
 
 
 @dataclass
@@ -62,14 +66,28 @@ def _starts(rows: DataFrame, features: list[str], label: str, step: str, steps:
     return out
 
 
-def _sums(rows: DataFrame, features: list[str], label: str, step: str, fits: dict[int, LogisticFit]) -> dict[int, np.ndarray]:
+def _blocks(rows: DataFrame, features: list[str], label: str, step: str) -> DataFrame:
+    """The steps, labels and features as blocks of plain numbers, written once, as handing rows to Python takes most of a round."""
+
+    def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            values = np.array([batch.column(c).to_numpy(zero_copy_only=False) for c in (step, label, *features)], float)
+            yield pa.RecordBatch.from_pydict({"block": pa.array([values.tobytes()], pa.binary())})
+
+    checkpoint_root(rows.sparkSession)
+    parts = max(8, math.ceil(rows.count() / PART_ROWS))
+    return rows.select(step, label, *features).repartition(parts).mapInArrow(pack, "block binary").checkpoint()
+
+
+def _sums(blocks: DataFrame, fits: dict[int, LogisticFit]) -> dict[int, np.ndarray]:
     """Each model's loss, gradient and curvature at its current coefficients, without the penalty."""
+    width = 1 + max(len(fit.beta) for fit in fits.values())
 
     def add(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = {s: np.zeros(1 + len(fit.beta) + len(fit.beta) ** 2) for s, fit in fits.items()}
-        for batch in batches:
-            y, at = batch.column(label).to_numpy(zero_copy_only=False), batch.column(step).to_numpy(zero_copy_only=False)
-            x = np.column_stack([batch.column(f).to_numpy(zero_copy_only=False) for f in features])
+        for block in (x for batch in batches for x in batch.column("block")):
+            at, y, *columns = np.frombuffer(block.as_buffer()).reshape(width, -1)
+            x = np.column_stack(columns)
             for s, fit in fits.items():
                 some = at < s
                 z = np.column_stack([(x[some] - fit.means) / fit.scales, np.ones(some.sum())])
@@ -79,7 +97,7 @@ def _sums(rows: DataFrame, features: list[str], label: str, step: str, fits: dic
                 total[s] += np.concatenate([[loss], z.T @ (weight * (p - y[some])), ((z * (weight * p * (1 - p))[:, None]).T @ z).ravel()])
         yield pa.RecordBatch.from_pydict({"s": pa.array(list(total), pa.int32()), "part": pa.array([x.tolist() for x in total.values()], pa.list_(pa.float64()))})
 
-    parts = rows.select(step, label, *features).mapInArrow(add, "s int, part array<double>").select("s", F.posexplode("part"))
+    parts = blocks.mapInArrow(add, "s int, part array<double>").select("s", F.posexplode("part"))
     out = {s: np.zeros(1 + len(fit.beta) + len(fit.beta) ** 2) for s, fit in fits.items()}
     for r in parts.groupBy("s", "pos").agg(F.sum("col").alias("x")).collect():
         out[r["s"]][r["pos"]] = r["x"]
@@ -89,15 +107,18 @@ def _sums(rows: DataFrame, features: list[str], label: str, step: str, fits: dic
 def growing_fits(rows: DataFrame, features: list[str], label: str, step: str, steps: list[int]) -> dict[int, LogisticFit]:
     """One model for each of ``steps``, learnt from all rows of smaller steps.
 
-    Steps whose earlier rows lack a class get none. ``rows`` are read once a round,
-    so they should be written or cheap to read.
+    Steps whose earlier rows lack a class get none. ``rows`` are read a few times, so
+    they should be written or cheap to read.
     """
     fits = _starts(rows, features, label, step, steps)
+    if not fits:
+        return fits
+    blocks = _blocks(rows, features, label, step)
     open_fits, last = dict(fits), {s: (np.inf, fit.beta) for s, fit in fits.items()}
     for _ in range(ROUNDS):
         if not open_fits:
             return fits
-        for s, sums in _sums(rows, features, label, step, open_fits).items():
+        for s, sums in _sums(blocks, open_fits).items():
             fit, size = fits[s], len(features) + 1
             penalty = np.append(np.ones(len(features)), 0.0)
             loss = sums[0] + (penalty * fit.beta ** 2).sum() / 2

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from riskline.operators import growing_fits as fitting
 from riskline.operators import models
 from riskline.operators.growing_fits import growing_fits
 from riskline.plans import backtest, promotion, survey, training
@@ -31,6 +32,15 @@ def test_every_step_reaches_the_optimum_of_its_earlier_rows(spark):
         assert fit.rows == n and fit.beta == pytest.approx(best, abs=1e-6)
 
 
+def test_rounds_read_blocks_of_all_rows(spark, monkeypatch):
+    monkeypatch.setattr(fitting, "PART_ROWS", 50)
+    rows = spark.range(900).selectExpr("id / 2 as a", "cast(id % 2 as int) as label", "cast(id % 3 as int) as step")
+    blocks = fitting._blocks(rows, ["a"], "label", "step")
+    assert blocks.rdd.getNumPartitions() == 18
+    found = np.concatenate([np.frombuffer(r["block"]).reshape(3, -1).T for r in blocks.collect()])
+    assert sorted(map(tuple, found)) == sorted((i % 3, i % 2, i / 2) for i in range(900))
+
+
 def test_backtest_counts(spark, small_dir):
     got = {r["month"]: r for r in backtest.backtest_by_month(spark, small_dir).collect()}
     rows = survey.training_rows(spark, small_dir).select(F.to_date(F.trunc("collected_at", "month")).alias("month"), LABEL, *FEATURES).toPandas()
