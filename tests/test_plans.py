@@ -5,7 +5,7 @@ import re
 import pytest
 
 from riskline.operators import curation, thresholds
-from riskline.plans import holdout, integrity, messages, scoring
+from riskline.plans import exports, holdout, integrity, messages, scoring
 
 
 def _plan(df) -> str:
@@ -64,3 +64,14 @@ def test_revisions_are_found_in_parts_of_bounded_size(spark, monkeypatch):
     latest = curation.latest_revision(loads)
     assert re.findall(r"hashpartitioning\(response_id#\d+L?, (\d+)\)", _plan(latest)) == ["30"]
     assert {tuple(r) for r in latest.collect()} == {(i, 200 + i, 400 + 2 * i) for i in range(100)}
+
+
+def test_code_for_reading_cells_is_short_enough_to_be_compiled(spark, sf_dir, capsys):
+    # The JVM runs methods of more than 8,000 bytes step by step, many times slower.
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        exports.read_survey_csv(spark, sf_dir).explain("codegen")
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) < 8000
