@@ -110,3 +110,13 @@ def test_offline_model_scores_every_online_record(spark, small_dir, tmp_path):
         assert decided.min()[1.0] > decided.max()[0.0]
     offline = spark.read.option("header", "true").csv(str(tmp_path / "csv" / "offline"))
     assert offline.count() + len(got) == len(loaded) and offline.columns == [LABEL, *FEATURES]
+
+
+def test_kept_rows_take_few_tasks(spark):
+    # Every pass of a fit starts a task for each partition, and a fit takes hundreds of passes.
+    spark.conf.set("spark.sql.shuffle.partitions", 200)
+    try:
+        rows = models.persist(spark.range(1000).selectExpr("id % 100 as k", "id as x").groupBy("k").agg(F.sum("x").alias("x")))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", 8)
+    assert rows.count() == 100 and rows.rdd.getNumPartitions() <= 8
