@@ -120,3 +120,8 @@ def test_kept_rows_take_few_tasks(spark):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", 8)
     assert rows.count() == 100 and rows.rdd.getNumPartitions() <= 8
+
+
+def test_shallow_trees_keep_no_node_ids():
+    boosting = models.standard_specs(len(FEATURES))[2]
+    assert boosting.family == "boosting" and not boosting.params.get("cacheNodeIds")
