@@ -58,15 +58,16 @@ def _tree_sql(tree: Tree, columns: dict[str, str], at: int = 0) -> str:
             f"{_tree_sql(tree, columns, node.left)}, {_tree_sql(tree, columns, node.right)})")
 
 
-def ensemble_probability(trees: list[Tree], family: str, columns: dict[str, str]) -> Column:
-    """Class-1 probability: a forest's mean leaf value, or the logistic of the summed steps of boosted trees.
+def leaf_values(trees: list[Tree], columns: dict[str, str]) -> Column:
+    """The value of the leaf that a row reaches in each tree; ``columns`` names each feature's column, standardised."""
+    return F.expr(f"array({', '.join(_tree_sql(tree, columns) for tree in trees)})")
 
-    ``columns`` names the column that holds each feature, standardised.
-    """
-    values = ", ".join(_tree_sql(tree, columns) for tree in trees)
-    total = F.expr(f"aggregate(array({values}), 0D, (sum, value) -> sum + value)")
+
+def ensemble_probability(leaves: str, family: str) -> Column:
+    """Class-1 probability: a forest's mean leaf value, or the logistic of the summed steps of boosted trees."""
+    total = F.aggregate(leaves, F.lit(0.0), lambda total, value: total + value)
     if family == "random_forest":
-        return total / F.lit(float(len(trees)))
+        return total / F.size(leaves)
     if family == "gbt":
         return logistic(total)
     raise ValueError(f"{family} is no family of trees")
@@ -78,5 +79,7 @@ def score_with_trees(imputed: DataFrame, bundle: Bundle, trees: list[Tree], keep
     columns = {f: f"_scaled_{f}" for f in bundle.features}
     scaled = imputed.select(*keep, *[((F.col(f) - F.lit(bundle.means[f])) / F.lit(bundle.scales[f])).alias(c)
                                      for f, c in columns.items()])
-    scored = scaled.select(*keep, ensemble_probability(trees, bundle.model_name, columns).alias(prob_col))
+    # Functions such as aggregate interpret what they are given, so the trees are walked in a step before it.
+    walked = scaled.select(*keep, leaf_values(trees, columns).alias("_leaves"))
+    scored = walked.select(*keep, ensemble_probability("_leaves", bundle.model_name).alias(prob_col))
     return scored.withColumn(decision_col, F.when(F.col(prob_col) >= F.lit(bundle.threshold), 1.0).otherwise(0.0))

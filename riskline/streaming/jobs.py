@@ -155,8 +155,9 @@ def hourly_prediction_counts(spark: SparkSession, data_dir: str, bundle_id: int
 
 
 def _parse_scored(values: DataFrame) -> DataFrame:
-    parsed = F.from_json(F.col("value"), SCORED_VALUE_SCHEMA)
-    return values.select(*MESSAGE_KEY, *[parsed.getField(c).alias(c) for c in FEATURES + [PROB_COL, DECISION_COL]])
+    # A column of its own, so that each value is parsed once and not once per field.
+    parsed = values.select(*MESSAGE_KEY, F.from_json("value", SCORED_VALUE_SCHEMA).alias("_j"))
+    return parsed.select(*MESSAGE_KEY, *[F.col(f"_j.{c}").alias(c) for c in FEATURES + [PROB_COL, DECISION_COL]])
 
 
 def start_scorer(scored: DataFrame, data_out: str, data_checkpoint: str, preview_out: str | None = None,

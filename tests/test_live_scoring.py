@@ -60,6 +60,22 @@ def test_tree_scoring_needs_no_python_and_no_shuffle(spark, odd_dir):
         trees.load_trees(spark.read.parquet(f"{odd_dir}/bundle_trees.parquet"), -1)
 
 
+def test_trees_are_walked_outside_interpreted_functions(spark, odd_dir):
+    bundle = bundles.load_bundle(spark, odd_dir, bundles.latest_bundle_id(spark, odd_dir, "random_forest"))
+    ensemble = trees.load_trees(spark.read.parquet(f"{odd_dir}/bundle_trees.parquet"), bundle.bundle_id)[:3]
+    rows = spark.range(1).select(*[F.rand().alias(f) for f in FEATURES])
+    plan = trees.score_with_trees(rows, bundle, ensemble, FEATURES, "p", "d")._jdf.queryExecution().optimizedPlan().toString()
+    sums = [line for line in plan.splitlines() if "aggregate(" in line]
+    assert sums and not any("if (" in line for line in sums)
+
+
+def test_scored_values_are_parsed_once(spark, tmp_path):
+    spark.createDataFrame([(0, 1, '{"BMI": 31.5}')], "kafka_partition int, kafka_offset long, value string").write.parquet(str(tmp_path / "scored"))
+    parsed = jobs._parse_scored(spark.read.parquet(str(tmp_path / "scored")))
+    assert parsed._jdf.queryExecution().optimizedPlan().toString().count("from_json") == 1
+    assert parsed.first()["BMI"] == 31.5
+
+
 def split_topic(data_dir, folder, cuts):
     """The input topic cut into landings, as functions that land one part each."""
     rows = pq.read_table(f"{data_dir}/health_messages.parquet").sort_by([("kafka_offset", "ascending")])
